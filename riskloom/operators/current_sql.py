@@ -16,7 +16,10 @@ current_txns AS (
   SELECT transaction_id, customer_id, merchant_id, {AMOUNT_SQL} AS amount, amount AS amount_text,
          transaction_time, merchant_category, latitude, longitude, is_fraud
   FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id
-                                     ORDER BY ingested_at DESC, customer_id DESC, merchant_id DESC, amount DESC) AS rn
+                                     ORDER BY ingested_at DESC NULLS LAST, customer_id DESC NULLS LAST, merchant_id DESC NULLS LAST,
+                                              amount DESC NULLS LAST, transaction_time DESC NULLS LAST,
+                                              merchant_category DESC NULLS LAST, latitude DESC NULLS LAST,
+                                              longitude DESC NULLS LAST, is_fraud DESC NULLS LAST) AS rn
         FROM (SELECT DISTINCT * FROM card_txns))
   WHERE rn = 1
 )"""
@@ -27,7 +30,10 @@ current_decisions AS (
   SELECT transaction_id, risk_score, decision, xgb_probability, anomaly_score, rule_flags,
          "timestamp", scored_at
   FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id
-                                     ORDER BY scored_at DESC, risk_score DESC) AS rn
+                                     ORDER BY scored_at DESC NULLS LAST, risk_score DESC NULLS LAST,
+                                              decision DESC NULLS LAST, xgb_probability DESC NULLS LAST,
+                                              anomaly_score DESC NULLS LAST, rule_flags DESC NULLS LAST,
+                                              "timestamp" DESC NULLS LAST) AS rn
         FROM (SELECT DISTINCT *, CAST(replace("timestamp", 'Z', '') AS TIMESTAMP) AS scored_at
               FROM risk_decisions))
   WHERE rn = 1
