@@ -54,15 +54,31 @@ def parse_body(body: Column) -> Column:
     return F.try_parse_json(F.regexp_replace(body, _NAN_TOKEN, f'$1"{_NAN_MARK}"'))
 
 
+_FIELDS = ("transaction_id", "customer_id", "amount", "merchant_id", "merchant_category") + REQUEST_FEATURE_ORDER
+
+
+def _field_columns(v: Column) -> list:
+    """Per body field: its JSON type name, text and numeric value, as plain columns."""
+    cols = []
+    for name in _FIELDS:
+        raw = F.variant_get(v, f"$.{name}", "variant")
+        cols += [F.schema_of_variant(raw).alias(f"_t_{name}"),
+                 F.try_variant_get(v, f"$.{name}", "string").alias(f"_s_{name}"),
+                 F.try_variant_get(v, f"$.{name}", "double").alias(f"_d_{name}")]
+    return cols
+
+
 class _Field:
-    def __init__(self, v: Column, name: str):
-        self.raw = F.variant_get(v, f"$.{name}", "variant")
-        self.type = F.schema_of_variant(self.raw)
-        self.text = F.try_variant_get(v, f"$.{name}", "string")
+    """Checks on one body field, over the columns made by ``_field_columns``."""
+
+    def __init__(self, name: str):
+        self.type = F.col(f"_t_{name}")
+        self.text = F.col(f"_s_{name}")
+        self.value = F.col(f"_d_{name}")
 
     @property
     def absent_or_null(self) -> Column:
-        return self.raw.isNull() | F.is_variant_null(self.raw)
+        return self.type.isNull() | (self.type == "VOID")
 
     @property
     def is_nan_token(self) -> Column:
@@ -79,31 +95,34 @@ class _Field:
     @property
     def number(self) -> Column:
         """Numeric value (NaN for a NaN token), null otherwise."""
-        return F.when(self.is_nan_token, F.lit(float("nan"))).when(
-            self.is_number, self.raw.cast("double"))
+        return F.when(self.is_nan_token, F.lit(float("nan"))).when(self.is_number, self.value)
 
 
 def validate(requests: DataFrame) -> DataFrame:
-    """Add ``_v`` (parsed body), ``transaction_id``, ``reason`` and ``valid``.
+    """Add ``transaction_id``, ``reason``, ``valid`` and the parsed field columns.
 
     Checks in order, the first failure is the reason: malformed,
     missing_transaction_id, missing_customer_id, missing_amount, bad_amount,
     bad_field. Unknown fields are ignored.
     """
-    df = requests.withColumn("_v", parse_body(F.col("body")))
-    v = F.col("_v")
-    tid, cid, amt = _Field(v, "transaction_id"), _Field(v, "customer_id"), _Field(v, "amount")
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    # Parse once per row, then split the fields out in the same projection.
+    # The partition id is non-deterministic, which keeps the optimizer from
+    # pushing filters on derived columns below it (repeating the parse).
+    parsed = requests.select("*", parse_body(F.col("body")).alias("_v"))
+    df = parsed.select("*", F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False)).alias("_obj"),
+                       *_field_columns(F.col("_v")), F.spark_partition_id().alias("_pid")).drop("_v")
+    tid, cid, amt = _Field("transaction_id"), _Field("customer_id"), _Field("amount")
+    is_object = F.col("_obj")
     amount_value = F.when(amt.is_number, amt.number).when(
         amt.is_string & amt.text.rlike(_NUMERIC_TEXT), F.trim(amt.text).cast("double"))
     bad_amount = amount_value.isNull() | F.isnan(amount_value) | (amount_value <= 0)
 
     bad_field = F.lit(False)
     for name in ("merchant_id", "merchant_category"):
-        f = _Field(v, name)
+        f = _Field(name)
         bad_field = bad_field | (~f.absent_or_null & ~f.is_string)
     for name in REQUEST_FEATURE_ORDER:
-        f = _Field(v, name)
+        f = _Field(name)
         wrong = ~f.absent_or_null & ~f.is_number
         if name in INT_FEATURES:
             x = f.number
@@ -135,19 +154,16 @@ def quarantine(requests: DataFrame) -> DataFrame:
 
 def with_defaults(validated: DataFrame) -> DataFrame:
     """Valid requests as typed rows; absent or null fields take their defaults."""
-    v = F.col("_v")
-    cols = [F.col("arrival_id"), F.col("transaction_id"),
-            F.try_variant_get(v, "$.customer_id", "string").alias("customer_id")]
+    cols = [F.col("arrival_id"), F.col("transaction_id"), F.col("_s_customer_id").alias("customer_id")]
     for name in ("merchant_id", "merchant_category"):
-        f = _Field(v, name)
+        f = _Field(name)
         cols.append(F.when(f.absent_or_null, F.lit(FIELD_DEFAULTS[name])).otherwise(f.text).alias(name))
     cols.insert(4, F.col("_amount").alias("amount"))
     for name in REQUEST_FEATURE_ORDER:
-        f = _Field(v, name)
+        f = _Field(name)
         default = FIELD_DEFAULTS.get(name, 0)
         typ = "int" if name in INT_FEATURES else "double"
-        val = f.number.cast(typ)
-        cols.append(F.when(f.absent_or_null, F.lit(default).cast(typ)).otherwise(val).alias(name))
+        cols.append(F.when(f.absent_or_null, F.lit(default).cast(typ)).otherwise(f.number.cast(typ)).alias(name))
     return validated.where(F.col("valid")).select(*cols)
 
 

@@ -230,3 +230,47 @@ def segment_summary(spark: SparkSession, base: str) -> DataFrame:
                     F.bround(F.avg("total_spend_30d"), 2).alias("avg_spend"),
                     F.bround(F.avg("txn_frequency_30d"), 2).alias("avg_frequency"),
                     F.bround(F.avg("is_outlier_customer"), 2).alias("outlier_rate")))
+
+
+# ---- scoring with the trained models and the whole training run ---------------
+
+def batch_scoring(spark: SparkSession, base: str) -> DataFrame:
+    """Every current transaction scored with the trained booster, the forest
+    (clipped anomaly scale) and the business rules into the decision fields."""
+    from riskloom.operators.rules import score_rows
+    ft = feature_table(spark, base)
+    vec = feature_vectors(ft)
+    p = booster.predict(fitted_booster(spark, base), vec).select("transaction_id", "probability")
+    a = iforest.clip_scores(iforest.score_forest(fitted_forest(spark, base), vec)).select(
+        "transaction_id", "anomaly_a")
+    rows = ft.join(p, "transaction_id").join(a, "transaction_id")
+    scored = score_rows(rows, F.col("probability"), F.col("anomaly_a"))
+    stamp = F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+    return scored.select("transaction_id", "risk_score", "decision", "xgb_probability", "anomaly_score",
+                         "rule_flags", stamp.alias("timestamp"))
+
+
+def training_run(spark: SparkSession, base: str) -> DataFrame:
+    """Features, split, booster (model, metrics JSON, importances), forest,
+    segmentation and calibration, each written under the shared folder.
+    Returns one row per artefact with its row count."""
+    from riskloom.operators.rules import score_rows
+    out = []
+
+    def keep(name, df):
+        path = scratch_path(spark, name)
+        written = write_and_read(df, path)
+        out.append((name, path, written.count()))
+
+    keep("features", feature_table(spark, base))
+    keep("split", stratified_split(spark, base))
+    keep("metrics", booster_training(spark, base))
+    keep("feature_importance", feature_importance(spark, base))
+    keep("forest_trees", iforest_fit(spark, base))
+    keep("anomaly_scores", anomaly_model_training(spark, base))
+    keep("segments", customer_segmentation(spark, base))
+    keep("segment_summary", segment_summary(spark, base))
+    test_rows = split_table(spark, base).where(F.col("split") == "test").select("transaction_id")
+    scored = score_rows(feature_table(spark, base).join(test_rows, "transaction_id"))
+    keep("calibration", evaluation.mark_best(evaluation.threshold_sweep(scored, "risk_score", "is_fraud")))
+    return spark.createDataFrame(out, "artefact string, path string, rows bigint")
