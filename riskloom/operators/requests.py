@@ -43,7 +43,7 @@ REQUEST_FEATURE_ORDER = (
 
 # A bare NaN token is valid in request bodies but not in strict JSON: it is
 # rewritten to this string before parsing and read back as a NaN number.
-_NAN_MARK = "\u0001NaN"
+_NAN_MARK = "__bare_nan_token__"
 _NAN_TOKEN = r"(?<=[:\[,])(\s*)NaN(?=\s*[,}\]])"
 _NUMERIC_TEXT = r"^\s*-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*$"
 _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"

@@ -17,7 +17,8 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     from riskloom.session import build_session
-    s = build_session("riskloom-tests", master="local[4]", shuffle_partitions=8)
+    s = build_session("riskloom-tests", master="local[4]", shuffle_partitions=8,
+                      extra={"spark.driver.memory": "6g"})
     s.sparkContext.setLogLevel("ERROR")
     if not s.conf.get("spark.checkpoint.dir", None):
         s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="riskloom-test-"))
