@@ -39,3 +39,11 @@ def stream_transaction_ingest(spark: SparkSession, base: str) -> DataFrame:
     store = scratch_path(spark, "txn_stream_store")
     ingest.run_transaction_ingest(spark, _source(base, "card_txns"), store, f"{store}/_checkpoint")
     return ingest.clean_from_store(spark, store)
+
+
+def stream_feature_build(spark: SparkSession, base: str) -> DataFrame:
+    """Velocity, travel and gap features computed on the landed-transaction stream."""
+    from riskloom.streaming import features as sf
+    out = scratch_path(spark, "stream_features")
+    sf.run_stream_features(spark, _source(base, "card_txns"), out, f"{out}_checkpoint")
+    return spark.read.parquet(out)

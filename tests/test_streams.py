@@ -69,3 +69,54 @@ def test_transaction_stream_equals_batch(spark):
     streamed = ingest.clean_from_store(spark, store)
     batch = clean_transactions(read_landed_transactions(spark, os.path.join(base, "card_txns.parquet")))
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_feature_stream_equals_batch_on_ordered_input(spark):
+    import numpy as np
+    import pyarrow as pa
+
+    from riskloom.operators.current import current_landed
+    from riskloom.operators.features import build_features
+    from riskloom.streaming import features as sf
+
+    base = os.path.join(data_root(), "sf0.01")
+    landed = read_landed_transactions(spark, os.path.join(base, "card_txns.parquet"))
+    cur = current_landed(landed).toPandas().sort_values(["transaction_time", "transaction_id"])
+    for c in ("transaction_time", "ingested_at"):
+        cur[c] = cur[c].dt.tz_localize("UTC")
+    work = tempfile.mkdtemp(prefix="feature-stream-test-")
+    src = os.path.join(work, "src")
+    os.makedirs(src)
+    step = (len(cur) + 3) // 4
+    for i in range(4):
+        pq.write_table(pa.Table.from_pandas(cur.iloc[i * step:(i + 1) * step], preserve_index=False),
+                       os.path.join(src, f"p{i}.parquet"), coerce_timestamps="us")
+    sf.run_stream_features(spark, src, os.path.join(work, "out"), os.path.join(work, "ck"), files_per_batch=1)
+    s = spark.read.parquet(os.path.join(work, "out")).toPandas().set_index("transaction_id").sort_index()
+    b = build_features(clean_transactions(landed)).toPandas().set_index("transaction_id").sort_index()
+    assert len(s) == len(b)
+    for c in ("txn_count_1h", "txn_amount_sum_1h", "txn_count_6h", "txn_amount_sum_6h", "txn_count_24h",
+              "txn_amount_sum_24h", "geo_distance_km", "travel_speed_kmh", "impossible_travel",
+              "mins_since_last_txn", "is_rapid_succession"):
+        assert np.allclose(s[c].astype(float), b.loc[s.index, c].astype(float), rtol=1e-6, atol=1e-6), c
+
+
+def test_feature_stream_drops_rows_a_day_late(spark):
+    import datetime as dt
+
+    from riskloom.schemas import LANDED_TXN_SCHEMA
+    from riskloom.streaming import features as sf
+
+    work = tempfile.mkdtemp(prefix="late-test-")
+    t0 = dt.datetime(2024, 1, 10)
+    # Made-up rows: the second file carries one row 30 h behind the newest event time and one 2 h behind.
+    first = [("A1", "C1", "M1", "10.00", t0, "grocery", 1.0, 1.0, 0, t0)]
+    second = [("A2", "C1", "M1", "11.00", t0 - dt.timedelta(hours=30), "grocery", 1.0, 1.0, 0, t0),
+              ("A3", "C1", "M1", "12.00", t0 - dt.timedelta(hours=2), "grocery", 1.0, 1.0, 0, t0)]
+    for i, rows in enumerate((first, second)):
+        spark.createDataFrame(rows, LANDED_TXN_SCHEMA).coalesce(1).write.parquet(os.path.join(work, "src", f"b{i}"))
+    src = os.path.join(work, "src", "b*")
+    out = os.path.join(work, "out")
+    sf.run_stream_features(spark, src, out, os.path.join(work, "ck"), files_per_batch=1)
+    ids = {r.transaction_id for r in spark.read.parquet(out).collect()}
+    assert ids == {"A1", "A3"}
