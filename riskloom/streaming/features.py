@@ -11,7 +11,9 @@ are never revised by later rows. Card state expires 24 h of event time after
 the card's latest transaction.
 
 Rows without a card are keyed by their own transaction id, so they carry no
-history (velocity 0, no previous transaction), as in the batch features.
+history (velocity 0, no previous transaction), as in the batch features. A
+transaction id the card already holds (an exact copy or a later re-landing
+within the 24 h window) is not scored again.
 """
 
 from __future__ import annotations
@@ -59,6 +61,12 @@ def _card_step(key, batches, state):
         h_us, h_id, h_amt, last_us, last_id, last_lat, last_lon, has_last = state.get
     else:
         h_us, h_id, h_amt, last_us, last_id, last_lat, last_lon, has_last = [], [], [], 0, "", None, None, False
+    # A transaction id already known to the card (a copy or a re-landing) adds nothing;
+    # within the batch the latest landing of an id is taken.
+    rows = rows.sort_values("ingested_at", kind="mergesort").drop_duplicates("transaction_id", keep="last")
+    rows = rows[~rows["transaction_id"].isin(set(h_id))]
+    if rows.empty:
+        return
     hist = pd.DataFrame({"_us": np.asarray(h_us, dtype=np.int64), "transaction_id": list(h_id),
                          "amount": np.asarray(h_amt, dtype=float), "_new": False,
                          "latitude": np.nan, "longitude": np.nan})
@@ -134,7 +142,7 @@ def stream_features(landed_stream: DataFrame) -> DataFrame:
     rows = (landed_stream
             .withWatermark("transaction_time", f"{LOOKBACK_SECONDS} seconds")
             .select("transaction_id", "customer_id", "transaction_time",
-                    parse_amount("amount").alias("amount"), "latitude", "longitude",
+                    parse_amount("amount").alias("amount"), "latitude", "longitude", "ingested_at",
                     F.unix_micros("transaction_time").alias("_us"),
                     F.coalesce(F.col("customer_id"), F.concat(F.lit("\u0000"), F.col("transaction_id")))
                      .alias("_card")))
