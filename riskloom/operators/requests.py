@@ -58,13 +58,19 @@ _FIELDS = ("transaction_id", "customer_id", "amount", "merchant_id", "merchant_c
 
 
 def _field_columns(v: Column) -> list:
-    """Per body field: its JSON type name, text and numeric value, as plain columns."""
+    """Per body field: its JSON type name, text and numeric value, as plain columns.
+
+    The object is cast once to a struct of variants (one lookup per row), and
+    each small field variant is then inspected on its own.
+    """
+    shape = "struct<" + ", ".join(f"{n}: variant" for n in _FIELDS) + ">"
+    obj = F.try_variant_get(v, "$", shape)
     cols = []
     for name in _FIELDS:
-        raw = F.variant_get(v, f"$.{name}", "variant")
+        raw = obj.getField(name)
         cols += [F.schema_of_variant(raw).alias(f"_t_{name}"),
-                 F.try_variant_get(v, f"$.{name}", "string").alias(f"_s_{name}"),
-                 F.try_variant_get(v, f"$.{name}", "double").alias(f"_d_{name}")]
+                 F.try_variant_get(raw, "$", "string").alias(f"_s_{name}"),
+                 F.try_variant_get(raw, "$", "double").alias(f"_d_{name}")]
     return cols
 
 
@@ -105,12 +111,10 @@ def validate(requests: DataFrame) -> DataFrame:
     missing_transaction_id, missing_customer_id, missing_amount, bad_amount,
     bad_field. Unknown fields are ignored.
     """
-    # Parse once per row, then split the fields out in the same projection.
-    # The partition id is non-deterministic, which keeps the optimizer from
-    # pushing filters on derived columns below it (repeating the parse).
+    # Parse once per row, then split the fields out.
     parsed = requests.select("*", parse_body(F.col("body")).alias("_v"))
     df = parsed.select("*", F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False)).alias("_obj"),
-                       *_field_columns(F.col("_v")), F.spark_partition_id().alias("_pid")).drop("_v")
+                       *_field_columns(F.col("_v"))).drop("_v")
     tid, cid, amt = _Field("transaction_id"), _Field("customer_id"), _Field("amount")
     is_object = F.col("_obj")
     amount_value = F.when(amt.is_number, amt.number).when(
@@ -135,10 +139,12 @@ def validate(requests: DataFrame) -> DataFrame:
                .when(amt.absent_or_null, F.lit("missing_amount"))
                .when(bad_amount, F.lit("bad_amount"))
                .when(bad_field, F.lit("bad_field")))
-    return (df.withColumn("transaction_id", F.when(is_object & tid.is_string, tid.text))
-              .withColumn("reason", reason)
-              .withColumn("valid", F.col("reason").isNull())
-              .withColumn("_amount", amount_value))
+    # A non-deterministic column (the partition id) makes this projection a
+    # barrier for filters that reference it; see with_defaults.
+    return (df.withColumn("_amount", amount_value)
+              .select("*", F.when(is_object & tid.is_string, tid.text).alias("transaction_id"),
+                      reason.alias("reason"), F.spark_partition_id().alias("_pid2"))
+              .withColumn("valid", F.col("reason").isNull()))
 
 
 def validation_report(requests: DataFrame) -> DataFrame:
@@ -164,7 +170,9 @@ def with_defaults(validated: DataFrame) -> DataFrame:
         default = FIELD_DEFAULTS.get(name, 0)
         typ = "int" if name in INT_FEATURES else "double"
         cols.append(F.when(f.absent_or_null, F.lit(default).cast(typ)).otherwise(f.number.cast(typ)).alias(name))
-    return validated.where(F.col("valid")).select(*cols)
+    # Referencing the partition-id column keeps this filter above the projection
+    # that computes `valid` (it is not pushed down and inlined into the scan).
+    return validated.where(F.col("valid") & (F.col("_pid2") >= 0)).select(*cols)
 
 
 def request_defaults(requests: DataFrame) -> DataFrame:
