@@ -2,7 +2,7 @@
 
 import pytest
 
-from riskloom.plans import decisions, decisions_sql, transactions, transactions_sql
+from riskloom.plans import decisions, decisions_sql, requests, requests_sql, streams, transactions, transactions_sql
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -47,6 +47,13 @@ CASES = [
     (decisions, decisions_sql, "pr_curve"),
     (decisions, decisions_sql, "eval_metrics"),
     (decisions, decisions_sql, "threshold_calibration"),
+    (requests, requests_sql, "validate_requests"),
+    (requests, requests_sql, "request_defaults"),
+    (requests, requests_sql, "score_scrub"),
+    (requests, requests_sql, "request_scoring"),
+    (streams, requests_sql, "stream_request_scoring"),
+    (streams, requests_sql, "stream_decision_counters"),
+    (streams, requests_sql, "stream_latest_feed"),
 ]
 
 
