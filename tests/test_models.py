@@ -183,3 +183,20 @@ def test_metrics_golden_matrix(spark):
     m = evaluation.metrics_record(df).first()
     assert (m.fraud_precision, m.fraud_recall, m.fraud_f1) == (0.7035, 0.9755, 0.8175)
     assert m.confusion_matrix == [[71285, 67], [4, 159]]
+
+
+def test_booster_separates_and_repeats(spark):
+    from riskloom.models import booster
+    train = _rows(spark, 400, 40, width=22, seed=7)
+    test = _rows(spark, 200, 20, width=22, seed=8)
+    m1 = booster.fit_booster(train, settings={"trees": 15})
+    m2 = booster.fit_booster(train, settings={"trees": 15})
+    p1 = booster.predict(m1, test).orderBy("transaction_id").collect()
+    p2 = booster.predict(m2, test).orderBy("transaction_id").collect()
+    assert [r.probability for r in p1] == [r.probability for r in p2]
+    scored = booster.predict(m1, test).withColumnRenamed("is_fraud", "label")
+    assert evaluation.roc_auc(scored, "probability", "label").first().roc_auc >= 0.9
+    assert all((r.probability > 0.5) == (r.prediction == 1) for r in p1)
+    imp = booster.feature_importance(m1)
+    assert len({n for _, n, _ in imp}) == len(imp) <= 20
+    assert all(a[2] >= b[2] for a, b in zip(imp, imp[1:]))

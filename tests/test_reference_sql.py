@@ -2,7 +2,8 @@
 
 import pytest
 
-from riskloom.plans import decisions, decisions_sql, requests, requests_sql, streams, transactions, transactions_sql
+from riskloom.plans import (decisions, decisions_sql, models, models_sql, requests, requests_sql, streams,
+                            transactions, transactions_sql)
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -54,6 +55,8 @@ CASES = [
     (streams, requests_sql, "stream_request_scoring"),
     (streams, requests_sql, "stream_decision_counters"),
     (streams, requests_sql, "stream_latest_feed"),
+    (models, models_sql, "customer_profiles"),
+    (models, models_sql, "standardize"),
 ]
 
 
