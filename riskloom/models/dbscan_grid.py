@@ -1,0 +1,82 @@
+"""Distributed exact DBSCAN for profile tables too large to broadcast.
+
+Rows are placed in grid cells of side ``eps`` on a few leading dimensions.
+Two rows within ``eps`` of each other lie in the same or adjacent cells on
+those dimensions, so each row is matched only against rows of its adjacent
+cells (an equi-join on the cell key) and the exact distance over all
+dimensions decides. Core rows follow from neighbour counts; clusters are the
+connected components of core rows, found by min-label propagation with
+pointer jumping; border rows join the cluster of a core neighbour. Lineage
+is cut with reliable checkpoints every few rounds.
+"""
+
+from __future__ import annotations
+
+import itertools
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from riskloom.models.split import hash_rank
+
+
+def _neighbour_pairs(pts: DataFrame, dims: int, eps: float, width: int) -> DataFrame:
+    """(i, j) for every pair with distance <= eps, self pairs included."""
+    cell = [F.floor(F.col("x")[d] / eps).cast("long") for d in range(dims)]
+    base = pts.select("i", "x", F.array(*cell).alias("cell"))
+    offsets = [list(o) for o in itertools.product((-1, 0, 1), repeat=dims)]
+    probe = base.select(
+        F.col("i").alias("i"), F.col("x").alias("xi"),
+        F.explode(F.array(*[F.array(*[F.col("cell")[d] + o[d] for d in range(dims)]) for o in offsets]))
+         .alias("cell"))
+    home = base.select(F.col("i").alias("j"), F.col("x").alias("xj"), "cell")
+    sq = F.aggregate(F.zip_with("xi", "xj", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, v: s + v)
+    return probe.join(home, "cell").where(sq <= eps * eps).select("i", "j")
+
+
+def dbscan_distributed(std: DataFrame, measures, eps: float = 0.8, min_points: int = 10,
+                       key: str = "customer_id", grid_dims: int = 3, checkpoint_every: int = 3) -> DataFrame:
+    """key, dbscan_cluster (noise -1), is_core, is_outlier_customer."""
+    ranked = hash_rank(std.withColumn("_all", F.lit(0)), key, "_all").withColumn("i", F.col("_rank").cast("long"))
+    pts = ranked.select(key, "i", F.array(*[F.coalesce(F.col(m).cast("double"), F.lit(0.0)) for m in measures])
+                        .alias("x")).persist()
+    dims = min(grid_dims, len(measures))
+    pairs = _neighbour_pairs(pts, dims, eps, len(measures)).persist()
+    counts = pairs.groupBy("i").agg(F.count(F.lit(1)).alias("n"))
+    core = counts.select("i", (F.col("n") >= min_points).alias("core")).checkpoint()
+    core_ids = core.where("core").select("i")
+    edges = (pairs.join(core_ids, "i").join(core_ids.withColumnRenamed("i", "j"), "j")
+                  .select("i", "j")).checkpoint()
+
+    labels = core_ids.select("i", F.col("i").alias("lab"))
+    rounds = 0
+    while True:
+        rounds += 1
+        # Each core row takes the smallest label among its core neighbours (itself included) ...
+        nb = (edges.join(labels.withColumnRenamed("i", "j").withColumnRenamed("lab", "lj"), "j")
+                   .groupBy("i").agg(F.min("lj").alias("m")))
+        step = labels.join(nb, "i", "left").select("i", F.least("lab", F.coalesce("m", "lab")).alias("lab"))
+        # ... then jumps to its label's label.
+        jump = (step.join(step.select(F.col("i").alias("lab"), F.col("lab").alias("ll")), "lab", "left")
+                    .select("i", F.least("lab", F.coalesce("ll", "lab")).alias("lab")))
+        jump = jump.checkpoint() if rounds % checkpoint_every == 0 else jump.persist()
+        changed = jump.join(labels.withColumnRenamed("lab", "old"), "i").where(F.col("lab") != F.col("old")).count()
+        labels = jump
+        if changed == 0:
+            break
+
+    border = (pairs.join(core.where(~F.col("core")).select("i"), "i")
+                   .join(labels.withColumnRenamed("i", "j").withColumnRenamed("lab", "lj"), "j")
+                   .groupBy("i").agg(F.min("lj").alias("blab")))
+    out = (pts.select(key, "i").join(core, "i", "left").join(labels, "i", "left").join(border, "i", "left")
+              .select(key,
+                      F.coalesce("lab", "blab", F.lit(0)).cast("long").alias("_root"),
+                      F.coalesce(F.col("core"), F.lit(False)).cast("int").alias("is_core"),
+                      (F.col("lab").isNull() & F.col("blab").isNull()).alias("_noise")))
+    # Cluster numbers: the root row's rank (numbering is free; noise is -1).
+    res = out.select(key, F.when(F.col("_noise"), F.lit(-1)).otherwise(F.col("_root") - 1).cast("int")
+                     .alias("dbscan_cluster"), "is_core",
+                     F.col("_noise").cast("int").alias("is_outlier_customer"))
+    pairs.unpersist()
+    pts.unpersist()
+    return res

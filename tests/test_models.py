@@ -200,3 +200,24 @@ def test_booster_separates_and_repeats(spark):
     imp = booster.feature_importance(m1)
     assert len({n for _, n, _ in imp}) == len(imp) <= 20
     assert all(a[2] >= b[2] for a, b in zip(imp, imp[1:]))
+
+
+def test_distributed_dbscan_matches_radius_rule(spark):
+    rng = np.random.default_rng(3)
+    X = np.vstack([rng.normal(0, 0.2, (40, 3)), rng.normal(4, 0.2, (40, 3)), [[10, 10, 10], [-9, 7, 0]],
+                   rng.normal(2, 0.05, (3, 3)), np.linspace([6, 6, 6], [9, 6, 6], 30)])
+    pdf = pd.DataFrame(X, columns=["a", "b", "c"]).assign(customer_id=[f"c{i:03d}" for i in range(len(X))])
+    out = (segments.dbscan(spark.createDataFrame(pdf), 0.8, 10, measures=("a", "b", "c"), max_rows=0)
+           .toPandas().sort_values("customer_id"))
+    core, lab, D = _brute_dbscan(X, 0.8, 10)
+    assert (out.is_core.to_numpy() == core).all()
+    got = out.dbscan_cluster.to_numpy()
+    for i in range(len(X)):
+        if core[i]:
+            for j in range(len(X)):
+                if core[j]:
+                    assert (got[i] == got[j]) == (lab[i] == lab[j])
+        elif D[i][core].any():
+            assert got[i] in set(got[np.flatnonzero(D[i] & core)])
+        else:
+            assert got[i] == -1
