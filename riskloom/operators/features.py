@@ -13,10 +13,12 @@ features are, per card (``customer_id``), counted over its whole history:
 * gaps: minutes since the card's previous transaction.
 
 Scale design. A single card may hold a large share of all rows, so nothing
-is partitioned by card alone. Ordered features run over (card, day) windows:
-each row is sent to its own day and, as context, to the next day, which is
-all a 24-hour look-back needs. The previous transaction of a day's first row
-comes from a small per-(card, day) table of last rows. Whole-history
+is partitioned by card alone. Ordered features run over (card, time chunk)
+windows, a day by default: each row is sent to its own chunk and, narrowed,
+as context to the chunks a 24-hour look-back can reach (the next day by
+default; shorter chunks split a hot card further). The previous transaction
+of a chunk's first row comes from a small per-(card, chunk) table of last
+rows. Whole-history
 statistics are grouped aggregates (combined map-side) joined back once.
 """
 
@@ -68,17 +70,23 @@ def add_calendar_features(df: DataFrame) -> DataFrame:
     return out if "_sec" in df.columns else out.drop("_us", "_sec", "_day")
 
 
-def _ordered_card_features(keyed: DataFrame) -> DataFrame:
+def _ordered_card_features(keyed: DataFrame, chunk_seconds: int = DAY_SECONDS) -> DataFrame:
     """Velocity columns and the previous transaction, for rows that have a card.
 
     ``keyed`` holds full rows with time keys. Returns those rows plus the six
     velocity columns and _prev_us, _prev_lat, _prev_lon, _has_prev.
     Partitioned by (customer_id, _chunk) on output.
+
+    Window partitions are (card, time chunk of ``chunk_seconds``); each row is
+    also sent, narrowed, to the following ceil(24 h / chunk) chunks as context.
     """
+    longest = max(secs for _, secs in VELOCITY_WINDOWS)
+    spread = -(-longest // chunk_seconds)
+    keyed = keyed.withColumn("_day", F.floor(F.col("_sec") / chunk_seconds).cast("long"))
     narrow = ["transaction_id", "customer_id", "_us", "_sec", "_day", "amount", "latitude", "longitude"]
 
-    # Last transaction of each (card, day); each day then carries the last
-    # transaction of the card's most recent earlier active day.
+    # Last transaction of each (card, chunk); each chunk then carries the last
+    # transaction of the card's most recent earlier active chunk.
     last_of_day = (keyed.select(*narrow)
                         .groupBy("customer_id", "_day")
                         .agg(F.max(F.struct("_us", "transaction_id", "latitude", "longitude"))
@@ -87,11 +95,11 @@ def _ordered_card_features(keyed: DataFrame) -> DataFrame:
              .withColumn("_carry", F.lag("_last").over(Window.partitionBy("customer_id").orderBy("_day")))
              .select("customer_id", F.col("_day").alias("_chunk"), "_carry"))
 
-    # Each row is a target in its own day and a narrow context row in the next.
+    # Each row is a target in its own chunk and a narrow context row in the next ones.
     targets = keyed.withColumn("_ctx", F.lit(0)).withColumn("_chunk", F.col("_day"))
     context = (keyed.select(*narrow)
-                    .withColumn("_ctx", F.lit(1))
-                    .withColumn("_chunk", F.col("_day") + 1))
+                    .withColumn("_ctx", F.explode(F.sequence(F.lit(1), F.lit(spread))))
+                    .withColumn("_chunk", F.col("_day") + F.col("_ctx")))
     rows = targets.unionByName(context, allowMissingColumns=True)
 
     part = ["customer_id", "_chunk"]
@@ -181,7 +189,8 @@ def _zscore(amount, mean, std) -> "F.Column":
              .otherwise((amount - mean) / std))
 
 
-def build_features(clean: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def build_features(clean: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                   chunk_seconds: int = DAY_SECONDS) -> DataFrame:
     """The feature table: clean columns plus all behavioural features.
 
     ``clean`` is one row per current transaction (see clean_transactions).
@@ -192,7 +201,7 @@ def build_features(clean: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST
     keyed = t.where(F.col("customer_id").isNotNull())
     unkeyed = t.where(F.col("customer_id").isNull())
 
-    ordered = _ordered_card_features(keyed)
+    ordered = _ordered_card_features(keyed, chunk_seconds)
     lookup = _card_lookup(keyed)
     cond = ((F.col("customer_id") == F.col("_lk_customer_id"))
             & F.col("merchant_id").eqNullSafe(F.col("_lk_merchant_id")))

@@ -69,3 +69,16 @@ def test_matches_reference_sql(spark, module, sql_module, name, folder):
     df = getattr(module, name)(spark, base)
     sql = getattr(sql_module, name.upper() + "_SQL")
     assert_same(df, duck(base), sql)
+
+
+def test_feature_chunks_do_not_change_results(spark):
+    """Shorter window chunks (more context copies) give the same feature table."""
+    import os
+    from riskloom.operators.current import clean_transactions
+    from riskloom.operators.features import build_features
+    from riskloom.operators.features_sql import FEATURE_TABLE_SQL
+    from riskloom.sources.tables import read_landed_transactions
+    from tests.conftest import data_root
+    base = os.path.join(data_root(), "sf0.01")
+    clean = clean_transactions(read_landed_transactions(spark, os.path.join(base, "card_txns.parquet")))
+    assert_same(build_features(clean, max_broadcast_rows=0, chunk_seconds=3 * 3600), duck(base), FEATURE_TABLE_SQL)
