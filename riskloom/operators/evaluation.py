@@ -177,17 +177,23 @@ def metrics_record(labelled: DataFrame, score: str = "xgb_probability", label: s
 
 def threshold_sweep(scored: DataFrame, score: str = "risk_score", label: str = "is_fraud",
                     thresholds=SWEEP_THRESHOLDS) -> DataFrame:
-    """Precision, recall, F1 of ``score >= t`` for each threshold, in one pass.
+    """Precision, recall, F1 of ``score >= t`` for each threshold.
 
-    One aggregate computes the true and false positives of every threshold
-    at once; the single result row is then unpivoted.
+    Rows are first reduced to one per (score, class) with partial
+    aggregation; one aggregate over that small table then gives the true and
+    false positives of every threshold, and the single row is unpivoted.
     """
     y = F.col(label) == 1
-    aggs = [F.count(F.when(y, 1)).alias("_P")]
+    per = (scored.where(F.col(label).isNotNull())
+                 .groupBy(F.col(score).alias("_s"), y.alias("_y"))
+                 .agg(F.count(F.lit(1)).alias("_n")))
+    n, pos = F.col("_n"), F.col("_y")
+    aggs = [F.coalesce(F.sum(F.when(pos, n)), F.lit(0)).alias("_P")]
     for t in thresholds:
-        hit = F.col(score) >= t
-        aggs += [_count_if(hit & y).alias(f"_tp{t}"), _count_if(hit & ~y).alias(f"_fp{t}")]
-    row = scored.where(F.col(label).isNotNull()).agg(*aggs)
+        hit = F.col("_s") >= t
+        aggs += [F.coalesce(F.sum(F.when(hit & pos, n)), F.lit(0)).alias(f"_tp{t}"),
+                 F.coalesce(F.sum(F.when(hit & ~pos, n)), F.lit(0)).alias(f"_fp{t}")]
+    row = per.agg(*aggs)
     structs = []
     for t in thresholds:
         tp, fp = F.col(f"_tp{t}"), F.col(f"_fp{t}")
