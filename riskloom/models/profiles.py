@@ -31,11 +31,19 @@ def customer_profiles(features: DataFrame) -> DataFrame:
                     .agg(*_profile_aggs(lambda c: F.count_distinct(F.col(c)))))
 
 
-def approx_customer_profiles(features: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Profiles with HyperLogLog++ distinct counts (fixed memory per card)."""
+def approx_customer_profiles(features: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Profiles with HyperLogLog sketch distinct counts (bounded memory per card).
+
+    The sketches keep exact coupon lists while a card has few distinct values,
+    so small counts are exact; larger ones carry about 0.8 % relative error at
+    the default size (2^14 buckets). Sketches merge, so partial aggregation
+    combines them map-side.
+    """
+    def distinct(c):
+        return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_config_k)).cast("long")
     return (features.where(F.col("customer_id").isNotNull())
                     .groupBy("customer_id")
-                    .agg(*_profile_aggs(lambda c: F.approx_count_distinct(F.col(c), rsd))))
+                    .agg(*_profile_aggs(distinct)))
 
 
 def measure_moments(profiles: DataFrame, measures=PROFILE_MEASURES) -> dict:

@@ -221,3 +221,18 @@ def test_distributed_dbscan_matches_radius_rule(spark):
             assert got[i] in set(got[np.flatnonzero(D[i] & core)])
         else:
             assert got[i] == -1
+
+
+def test_approx_profiles_close_and_exact_when_small(spark, sf001):
+    from riskloom.plans import models
+    exact = {r.customer_id: r for r in models.customer_profiles(spark, sf001).collect()}
+    approx = {r.customer_id: r for r in models.approx_customer_profiles(spark, sf001).collect()}
+    assert exact.keys() == approx.keys()
+    for c, e in exact.items():
+        a = approx[c]
+        for m in ("unique_merchants", "unique_categories"):
+            if e[m] <= 10:
+                assert a[m] == e[m]
+            else:
+                assert abs(a[m] - e[m]) <= 0.05 * e[m]
+        assert a.txn_frequency_30d == e.txn_frequency_30d and a.max_single_txn == e.max_single_txn
