@@ -1,0 +1,55 @@
+"""Distributed exact k-nearest neighbours.
+
+Rows are placed in grid cells of side r on a few leading dimensions and
+matched against rows of adjacent cells only. A row's k nearest candidates are
+its true k nearest neighbours whenever the k-th candidate distance is at most
+r (a closer row differs by less than r on every dimension, so it lies in an
+adjacent cell). Rows not settled this way are retried with r doubled, until
+every row is settled; no row is ever compared with the whole table unless
+the radius has grown to span it.
+"""
+
+from __future__ import annotations
+
+import itertools
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def exact_knn(points: DataFrame, k: int, grid_dims: int = 3) -> DataFrame:
+    """``points``: (id long, x array<double>). Returns (id, nn array<long>), nearest first
+    (ties by id)."""
+    width = len(points.select("x").first()[0])
+    dims = max(1, min(grid_dims, width))
+    pts = points.select("id", "x").persist()
+    n = pts.count()
+    stats = pts.agg(*[F.min(F.col("x")[d]).alias(f"lo{d}") for d in range(dims)],
+                    *[F.max(F.col("x")[d]).alias(f"hi{d}") for d in range(dims)]).first()
+    spread = max([(stats[f"hi{d}"] - stats[f"lo{d}"]) for d in range(dims)] + [1e-9])
+    # Start with cells expected to hold a few times k rows.
+    r = max(spread * min(1.0, (4.0 * k / max(n, 1)) ** (1.0 / dims)), 1e-9)
+    offsets = [list(o) for o in itertools.product((-1, 0, 1), repeat=dims)]
+    settled = None
+    todo = pts
+    while True:
+        cell = F.array(*[F.floor(F.col("x")[d] / r).cast("long") for d in range(dims)])
+        home = pts.select(F.col("id").alias("j"), F.col("x").alias("xj"), cell.alias("cell"))
+        probe = todo.select("id", "x", cell.alias("c0")).select(
+            "id", "x", F.explode(F.array(*[F.array(*[F.col("c0")[d] + o[d] for d in range(dims)])
+                                           for o in offsets])).alias("cell"))
+        d2 = F.aggregate(F.zip_with("x", "xj", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, v: s + v)
+        cand = probe.join(home, "cell").where(F.col("id") != F.col("j")).select("id", "j", d2.alias("d2"))
+        w = Window.partitionBy("id").orderBy("d2", "j")
+        top = (cand.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
+                   .groupBy("id").agg(F.array_sort(F.collect_list(F.struct("d2", "j"))).alias("nb"),
+                                      F.count(F.lit(1)).alias("m"), F.max("d2").alias("dk")))
+        ok = (F.col("m") >= k) & (F.col("dk") <= r * r)
+        done = top.where(ok).select("id", F.transform("nb", lambda s: s["j"]).alias("nn")).checkpoint()
+        settled = done if settled is None else settled.unionByName(done)
+        todo = todo.join(done.select("id"), "id", "left_anti").checkpoint()
+        if todo.count() == 0:
+            break
+        r *= 2.0
+    pts.unpersist()
+    return settled
