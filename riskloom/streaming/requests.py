@@ -23,6 +23,8 @@ from riskloom.streaming.sinks import read_before, read_latest, write_epoch
 
 COUNTER_COLUMNS = ("total", "allow_count", "review_count", "block_count")
 FEED_SIZE = 50
+# Largest micro-batch of request ids that is broadcast for the retry check.
+MAX_BROADCAST_IDS = 2_000_000
 HISTORY_SIZE = 100
 
 
@@ -45,10 +47,17 @@ def process_batch(batch: DataFrame, epoch_id: int, out: str) -> None:
     validated = rq.validate(batch).persist()
     write_epoch(validated.where(~F.col("valid")).select("arrival_id", "received_at", "body", "transaction_id",
                                                         "reason"), f"{out}/quarantine", epoch_id)
-    firsts = rq.first_arrivals(rq.with_defaults(validated))
+    batch_firsts = rq.first_arrivals(rq.with_defaults(validated)).persist()
+    firsts = batch_firsts
     prior = read_before(spark, f"{out}/decisions", epoch_id)
     if prior is not None:
-        firsts = firsts.join(prior.select("transaction_id"), "transaction_id", "left_anti")
+        # Ids of this batch already decided earlier: the decision log (large,
+        # growing) is scanned once against the batch's ids (small, broadcast
+        # when proven small), so the log itself is never shuffled.
+        ids = firsts.select("transaction_id")
+        small = ids.count() <= MAX_BROADCAST_IDS
+        seen = prior.select("transaction_id").join(F.broadcast(ids) if small else ids, "transaction_id", "left_semi")
+        firsts = firsts.join(seen, "transaction_id", "left_anti")
     times = validated.select("arrival_id", "received_at")
     decided = (score_rows(rq.scrubbed(firsts)).select(*rq.DECISION_OUTPUT)
                .join(times, "arrival_id"))
@@ -74,6 +83,7 @@ def process_batch(batch: DataFrame, epoch_id: int, out: str) -> None:
             pool = pool.unionByName(kept.select(*cols))
         write_epoch(_latest(pool, size).select("feed_rank", *cols), f"{out}/{name}", epoch_id)
     decided.unpersist()
+    batch_firsts.unpersist()
     validated.unpersist()
 
 
