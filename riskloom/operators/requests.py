@@ -158,6 +158,14 @@ def quarantine(requests: DataFrame) -> DataFrame:
             .select("arrival_id", "received_at", "body", "transaction_id", "reason"))
 
 
+def quarantine_summary(requests: DataFrame) -> DataFrame:
+    """Per rejection reason: rejected requests and their share of all requests in %."""
+    v = validation_report(requests)
+    total = v.count()
+    return (v.where(~F.col("valid")).groupBy("reason").agg(F.count(F.lit(1)).alias("rejected"))
+             .withColumn("rejected_pct", F.col("rejected") * 100.0 / F.lit(max(total, 1))))
+
+
 def with_defaults(validated: DataFrame) -> DataFrame:
     """Valid requests as typed rows; absent or null fields take their defaults."""
     cols = [F.col("arrival_id"), F.col("transaction_id"), F.col("_s_customer_id").alias("customer_id")]

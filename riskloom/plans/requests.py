@@ -27,3 +27,8 @@ def score_scrub(spark: SparkSession, base: str) -> DataFrame:
 
 def request_scoring(spark: SparkSession, base: str) -> DataFrame:
     return rq.score_requests(_requests(spark, base))
+
+
+def quarantine_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Rejected scoring requests per reason, with their share of all requests."""
+    return rq.quarantine_summary(_requests(spark, base))

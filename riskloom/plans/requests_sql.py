@@ -128,3 +128,7 @@ STREAM_DECISION_COUNTERS_SQL = (
 STREAM_LATEST_FEED_SQL = (
     _PARSED + "SELECT row_number() OVER (ORDER BY arrival_id DESC)::INT AS feed_rank, transaction_id, arrival_id, "
     "received_at, risk_score, decision FROM (" + _DECIDED + ") ORDER BY arrival_id DESC LIMIT 50")
+
+QUARANTINE_SUMMARY_SQL = (_PARSED + "SELECT reason, count(*) AS rejected, "
+                          "100.0 * count(*) / (SELECT count(*) FROM risk_requests) AS rejected_pct "
+                          "FROM v WHERE reason IS NOT NULL GROUP BY reason")

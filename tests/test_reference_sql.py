@@ -52,6 +52,7 @@ CASES = [
     (requests, requests_sql, "request_defaults"),
     (requests, requests_sql, "score_scrub"),
     (requests, requests_sql, "request_scoring"),
+    (requests, requests_sql, "quarantine_summary"),
     (streams, requests_sql, "stream_request_scoring"),
     (streams, requests_sql, "stream_decision_counters"),
     (streams, requests_sql, "stream_latest_feed"),
