@@ -119,13 +119,16 @@ def _ordered_card_features(keyed: DataFrame, chunk_seconds: int = DAY_SECONDS) -
         velocity += [n.cast("float").alias(f"txn_count_{label}"),
                      amt.cast("float").alias(f"txn_amount_sum_{label}")]
 
-    windowed = (rows.select(
-        "*", *velocity,
+    # The row-ordered window comes first: its sort (card, chunk, second, time,
+    # id) also serves the range frames and the same-second frame, so the rows
+    # are sorted once.
+    lagged = rows.select(
+        "*",
         F.lag("_us").over(in_order).alias("_w_prev_us"),
         F.lag("latitude").over(in_order).alias("_w_prev_lat"),
         F.lag("longitude").over(in_order).alias("_w_prev_lon"),
         F.lag(F.lit(True)).over(in_order).alias("_w_has_prev"))
-        .where(F.col("_ctx") == 0))
+    windowed = lagged.select("*", *velocity).where(F.col("_ctx") == 0)
 
     # Joined on the window's own partitioning keys: no reshuffle of the rows.
     joined = windowed.join(carry, part, "left")
