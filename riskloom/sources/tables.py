@@ -62,7 +62,10 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
     check_required_columns(present, required)
     if fmt == "csv":
         text_schema = T.StructType([T.StructField(c, T.StringType()) for c in present])
-        raw = spark.read.option("header", True).schema(text_schema).csv(path)
+        # Text is kept exactly as landed: no trimming of surrounding spaces.
+        raw = (spark.read.option("header", True)
+               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+               .schema(text_schema).csv(path))
     else:
         raw = spark.read.format(fmt).load(path)
     return _conform(raw, schema)
