@@ -187,19 +187,58 @@ def _merchant_lookup(rows: DataFrame) -> DataFrame:
                      F.stddev_samp("amount").alias("_merch_std")))
 
 
+def running_before(df: DataFrame, keys: list, chunk_seconds: int = DAY_SECONDS) -> DataFrame:
+    """Count, sum and sum of squares of ``amount`` over earlier rows of the same key.
+
+    "Earlier" is card order (time, then transaction id). Computed without
+    gathering a key in one task: per (key, time chunk) totals give each chunk
+    an offset (a window over the small key-chunk table), and rows add the
+    running totals of their own chunk. Adds _bn, _bs, _bss.
+    """
+    t = df.withColumn("_pc", F.floor(F.col("_sec") / chunk_seconds).cast("long"))
+    x = F.col("amount")
+    totals = t.groupBy(*keys, "_pc").agg(F.count(F.lit(1)).alias("_tn"), F.sum(x).alias("_ts"),
+                                         F.sum(x * x).alias("_tss"))
+    before = Window.partitionBy(*keys).orderBy("_pc").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, "_pc", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_o{c[2:]}")
+                                            for c in ("_tn", "_ts", "_tss")])
+    within = (Window.partitionBy(*keys, "_pc").orderBy("_sec", "_us", "transaction_id")
+                    .rowsBetween(Window.unboundedPreceding, -1))
+    ran = t.select("*", F.count(F.lit(1)).over(within).alias("_wn"),
+                   F.coalesce(F.sum(x).over(within), F.lit(0.0)).alias("_ws"),
+                   F.coalesce(F.sum(x * x).over(within), F.lit(0.0)).alias("_wss"))
+    cond = [ran[k].eqNullSafe(offsets[k]) for k in keys] + [ran["_pc"] == offsets["_pc"]]
+    joined = ran.join(offsets, cond, "left").select(ran["*"], "_on", "_os", "_oss")
+    return (joined.withColumn("_bn", F.col("_wn") + F.coalesce("_on", F.lit(0)))
+                  .withColumn("_bs", F.col("_ws") + F.coalesce("_os", F.lit(0.0)))
+                  .withColumn("_bss", F.col("_wss") + F.coalesce("_oss", F.lit(0.0)))
+                  .drop("_pc", "_wn", "_ws", "_wss", "_on", "_os", "_oss"))
+
+
+def _mean_std(n, s, ss):
+    mean = F.when(n > 0, s / n)
+    var = F.when(n > 1, F.greatest(F.lit(0.0), (ss - s * s / n) / (n - 1)))
+    return mean, F.sqrt(var)
+
+
 def _zscore(amount, mean, std) -> "F.Column":
     return (F.when(mean.isNull() | std.isNull() | (std == 0), F.lit(0.0))
              .otherwise((amount - mean) / std))
 
 
 def build_features(clean: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-                   chunk_seconds: int = DAY_SECONDS) -> DataFrame:
+                   chunk_seconds: int = DAY_SECONDS, point_in_time: bool = False) -> DataFrame:
     """The feature table: clean columns plus all behavioural features.
 
     ``clean`` is one row per current transaction (see clean_transactions).
-    Statistics cover all rows, past and future alike, so each row's values do
-    not depend on the order rows landed in.
+    By default statistics cover all rows, past and future alike, so each
+    row's values do not depend on the order rows landed in. With
+    ``point_in_time`` the card and merchant statistics use only earlier rows
+    (card order) and the pair frequency counts this row and earlier ones, so
+    training rows carry no look-ahead.
     """
+    if point_in_time:
+        return _point_in_time_features(clean, chunk_seconds)
     t = with_time_keys(clean)
     keyed = t.where(F.col("customer_id").isNotNull())
     unkeyed = t.where(F.col("customer_id").isNull())
@@ -246,3 +285,44 @@ def build_features(clean: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST
         F.coalesce(F.col("cust_merch_freq") == 1, F.lit(False)).cast("int").alias("is_new_merchant"),
     )
     return out.select(*FEATURE_TABLE_COLUMNS)
+
+
+def _point_in_time_features(clean: DataFrame, chunk_seconds: int) -> DataFrame:
+    t = with_time_keys(clean)
+    keyed = t.where(F.col("customer_id").isNotNull())
+    unkeyed = t.where(F.col("customer_id").isNull())
+    ordered = _ordered_card_features(keyed, chunk_seconds)
+    lone = unkeyed.select(
+        "*",
+        *[F.lit(0.0).cast("float").alias(f"{kind}_{label}")
+          for label, _ in VELOCITY_WINDOWS for kind in ("txn_count", "txn_amount_sum")],
+        F.lit(None).cast("long").alias("_prev_us"), F.lit(None).cast("double").alias("_prev_lat"),
+        F.lit(None).cast("double").alias("_prev_lon"), F.lit(False).alias("_has_prev"))
+    rows = ordered.unionByName(lone)
+
+    card = running_before(rows, ["customer_id"], chunk_seconds)
+    cmean, cstd = _mean_std(F.col("_bn"), F.col("_bs"), F.col("_bss"))
+    card = (card.withColumn("cust_mean_amount", F.when(F.col("customer_id").isNotNull(), cmean))
+                .withColumn("cust_std_amount", F.coalesce(F.when(F.col("customer_id").isNotNull(), cstd), F.lit(1.0)))
+                .drop("_bn", "_bs", "_bss"))
+    pair = running_before(card, ["customer_id", "merchant_id"], chunk_seconds)
+    pair = (pair.withColumn("cust_merch_freq", F.when(F.col("customer_id").isNotNull()
+                                                      & F.col("merchant_id").isNotNull(), F.col("_bn") + 1))
+                .drop("_bn", "_bs", "_bss"))
+    merch = running_before(pair, ["merchant_id"], chunk_seconds)
+    mmean, mstd = _mean_std(F.col("_bn"), F.col("_bs"), F.col("_bss"))
+    out = (merch.withColumn("merch_mean", F.when(F.col("merchant_id").isNotNull(), mmean))
+                .withColumn("merch_std", F.coalesce(F.when(F.col("merchant_id").isNotNull(), mstd), F.lit(1.0)))
+                .drop("_bn", "_bs", "_bss"))
+    amount, mean = F.col("amount"), F.col("cust_mean_amount")
+    out = out.select(
+        "*",
+        *calendar_columns(),
+        _zscore(amount, mean, F.col("cust_std_amount")).alias("amount_zscore"),
+        (amount / F.when(mean == 0, F.lit(1.0)).otherwise(mean)).alias("amount_ratio_to_mean"),
+        _zscore(amount, F.col("merch_mean"), F.col("merch_std")).alias("amount_zscore_merchant"),
+        *_travel_and_gap_columns(),
+        high_risk_flag("merchant_category").alias("is_high_risk_merchant"),
+        F.coalesce(F.col("cust_merch_freq") == 1, F.lit(False)).cast("int").alias("is_new_merchant"),
+    )
+    return out.select(*FEATURE_TABLE_COLUMNS)

@@ -176,3 +176,10 @@ def write_feature_table(spark: SparkSession, base: str, out: str) -> DataFrame:
     return write_and_read(feature_table(spark, base).select(*FEATURE_TABLE_COLUMNS), out)
 
 
+
+
+def point_in_time_features(spark: SparkSession, base: str) -> DataFrame:
+    """The feature table with card and merchant statistics and pair counts taken
+    from earlier transactions only (no look-ahead), for leak-free training."""
+    from riskloom.operators.features import build_features
+    return build_features(clean_table(spark, base), point_in_time=True)

@@ -61,3 +61,31 @@ def test_hot_keys_match_reference(spark, skewed_folder, broadcast_rows, chunk):
     clean = clean_transactions(read_landed_transactions(spark, os.path.join(skewed_folder, "card_txns.parquet")))
     out = build_features(clean, max_broadcast_rows=broadcast_rows, chunk_seconds=chunk)
     assert_same(out, _duck(skewed_folder), FEATURE_TABLE_SQL)
+
+
+@pytest.mark.parametrize("chunk", [86400, 3600])
+def test_point_in_time_statistics_brute_force(spark, skewed_folder, chunk):
+    clean = clean_transactions(read_landed_transactions(spark, os.path.join(skewed_folder, "card_txns.parquet")))
+    got = build_features(clean, point_in_time=True, chunk_seconds=chunk).toPandas()
+    df = got.sort_values(["transaction_time", "transaction_id"]).reset_index(drop=True)
+    seen_card, seen_pair, seen_merch = {}, {}, {}
+    for r in df.itertuples():
+        prev = seen_card.get(r.customer_id, []) if r.customer_id is not None else None
+        if prev is None:
+            assert r.cust_mean_amount is None or np.isnan(r.cust_mean_amount)
+            assert r.cust_std_amount == 1.0 and r.amount_zscore == 0.0 and pd.isna(r.cust_merch_freq)
+        else:
+            mean = np.mean(prev) if prev else None
+            std = np.std(prev, ddof=1) if len(prev) > 1 else 1.0
+            assert (mean is None and pd.isna(r.cust_mean_amount)) or abs(r.cust_mean_amount - mean) < 1e-6
+            assert abs(r.cust_std_amount - std) < 1e-5
+            if r.merchant_id is not None:
+                assert r.cust_merch_freq == seen_pair.get((r.customer_id, r.merchant_id), 0) + 1
+            prev.append(r.amount)
+            seen_card[r.customer_id] = prev
+            if r.merchant_id is not None:
+                seen_pair[(r.customer_id, r.merchant_id)] = seen_pair.get((r.customer_id, r.merchant_id), 0) + 1
+        if r.merchant_id is not None:
+            mp = seen_merch.setdefault(r.merchant_id, [])
+            assert (not mp and pd.isna(r.merch_mean)) or (mp and abs(r.merch_mean - np.mean(mp)) < 1e-6)
+            mp.append(r.amount)
