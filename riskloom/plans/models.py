@@ -274,3 +274,20 @@ def training_run(spark: SparkSession, base: str) -> DataFrame:
     scored = score_rows(feature_table(spark, base).join(test_rows, "transaction_id"))
     keep("calibration", evaluation.mark_best(evaluation.threshold_sweep(scored, "risk_score", "is_fraud")))
     return spark.createDataFrame(out, "artefact string, path string, rows bigint")
+
+
+def segment_fraud_rates(spark: SparkSession, base: str) -> DataFrame:
+    """Per customer segment: cards, decisions, review and block shares, mean risk
+    score and confirmed fraud among decided transactions."""
+    from riskloom.plans.materialize import clean_table, decisions_table
+    seg = kmeans_segments(spark, base).select("customer_id", "segment_label")
+    txns = clean_table(spark, base).select("transaction_id", "customer_id", "is_fraud")
+    dec = decisions_table(spark, base).select("transaction_id", "decision", "risk_score")
+    rows = dec.join(txns, "transaction_id").join(seg, "customer_id")
+    n = F.count(F.lit(1))
+    return (rows.groupBy("segment_label")
+                .agg(F.count_distinct("customer_id").alias("cards"), n.alias("decisions"),
+                     (F.count(F.when(F.col("decision") == "REVIEW", 1)) * 100.0 / n).alias("review_pct"),
+                     (F.count(F.when(F.col("decision") == "BLOCK", 1)) * 100.0 / n).alias("block_pct"),
+                     F.avg("risk_score").alias("avg_risk_score"),
+                     F.count(F.when(F.col("is_fraud") == 1, 1)).alias("fraud_count")))

@@ -267,3 +267,23 @@ def test_smote_distributed_path(spark):
                 u = np.dot(p - X[i], seg) / np.dot(seg, seg)
                 found |= bool(-1e-9 <= u <= 1 + 1e-9 and np.allclose(X[i] + u * seg, p, atol=1e-9))
         assert found
+
+
+def test_segment_fraud_rates_against_pandas(spark, sf001):
+    from riskloom.operators.current_sql import CURRENT_DECISIONS_CTE, CURRENT_TXNS_CTE
+    from riskloom.plans import models
+    from tests.compare import duck
+    seg = models.kmeans_segments(spark, sf001).select("customer_id", "segment_label").toPandas()
+    joined = duck(sf001).execute("WITH " + CURRENT_TXNS_CTE + "," + CURRENT_DECISIONS_CTE + """
+        SELECT t.customer_id, d.decision, d.risk_score, t.is_fraud
+        FROM current_decisions d JOIN current_txns t USING (transaction_id)""").df().merge(seg, on="customer_id")
+    want = joined.groupby("segment_label").agg(
+        cards=("customer_id", "nunique"), decisions=("decision", "size"),
+        block=("decision", lambda d: (d == "BLOCK").mean() * 100), avg=("risk_score", "mean"),
+        fraud=("is_fraud", lambda f: int((f == 1).sum())))
+    got = models.segment_fraud_rates(spark, sf001).toPandas().set_index("segment_label")
+    assert set(got.index) == set(want.index)
+    for k, w in want.iterrows():
+        g = got.loc[k]
+        assert (g.cards, g.decisions, g.fraud_count) == (w.cards, w.decisions, w.fraud)
+        assert abs(g.block_pct - w.block) < 1e-9 and abs(g.avg_risk_score - w.avg) < 1e-9
