@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators import evaluation, reports
-from riskloom.plans.materialize import clean_table, decisions_table
+from riskloom.plans.materialize import clean_table, decisions_table, write_and_read
+from riskloom.session import scratch_path
 
 
 def labelled_decisions(spark: SparkSession, base: str) -> DataFrame:
@@ -80,10 +81,22 @@ def pr_curve(spark: SparkSession, base: str) -> DataFrame:
 
 
 def eval_metrics(spark: SparkSession, base: str) -> DataFrame:
-    return evaluation.metrics_record(labelled_decisions(spark, base))
+    """The metrics record of the logged probabilities, also written as JSON."""
+    metrics = evaluation.metrics_record(labelled_decisions(spark, base))
+    return write_and_read_json(metrics, scratch_path(spark, "eval_metrics"))
+
+
+def write_and_read_json(df: DataFrame, path: str) -> DataFrame:
+    """Write a small record table as JSON (one file) and return it re-read as written."""
+    df.coalesce(1).write.mode("overwrite").json(path)
+    return df.sparkSession.read.schema(df.schema).json(path)
 
 
 def threshold_calibration(spark: SparkSession, base: str) -> DataFrame:
-    """Threshold sweep over the logged risk scores, best-F1 row marked."""
+    """Threshold sweep over the logged risk scores, best-F1 row marked; the table and
+    the best threshold are written."""
     sweep = evaluation.threshold_sweep(labelled_decisions(spark, base), "risk_score", "label")
-    return evaluation.mark_best(sweep)
+    table = write_and_read(evaluation.mark_best(sweep), scratch_path(spark, "calibration"))
+    # The chosen threshold is also reported on its own, as a one-row JSON record.
+    table.where("is_best = 1").coalesce(1).write.mode("overwrite").json(scratch_path(spark, "best_threshold"))
+    return table

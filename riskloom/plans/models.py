@@ -20,13 +20,21 @@ from riskloom.plans.materialize import feature_table, write_and_read
 from riskloom.plans.transactions import feature_vectors
 from riskloom.session import scratch_path
 
-_LOCK = threading.RLock()
+_LOCK = threading.Lock()
+_KEY_LOCKS: dict = {}
 _FITTED: dict = {}
 
 
 def _memo(spark: SparkSession, base: str, name: str, build):
+    """Build an artefact once per session and data folder.
+
+    Each artefact has its own lock, so different artefacts (say, the final
+    booster and the cross-validation) can be built at the same time.
+    """
     key = (spark.sparkContext.applicationId, base, name)
     with _LOCK:
+        lock = _KEY_LOCKS.setdefault(key, threading.RLock())
+    with lock:
         if key not in _FITTED:
             _FITTED[key] = build()
         return _FITTED[key]
@@ -80,7 +88,14 @@ def fraud_classifier(spark: SparkSession, base: str) -> DataFrame:
 
 
 def booster_training(spark: SparkSession, base: str) -> DataFrame:
-    """Held-out metrics record of the booster; also writes it as JSON."""
+    """Held-out metrics record of the booster, written as JSON, after the 5-fold
+    cross-validation (run alongside the final fit) and the importance table."""
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        cv = pool.submit(cv_scores, spark, base)
+        pool.submit(fitted_booster, spark, base).result()
+        write_and_read(cv.result(), scratch_path(spark, "cv_scores"))
+    write_and_read(feature_importance(spark, base), scratch_path(spark, "feature_importance"))
     scored = fraud_classifier(spark, base).withColumnRenamed("is_fraud", "label")
     metrics = evaluation.metrics_record(scored, "probability", "label")
     metrics.coalesce(1).write.mode("overwrite").json(scratch_path(spark, "metrics"))
@@ -92,12 +107,19 @@ def feature_importance(spark: SparkSession, base: str) -> DataFrame:
     return spark.createDataFrame(rows, "rank int, feature string, importance double")
 
 
+def _cv_results(spark: SparkSession, base: str):
+    def run():
+        folds = split.assign_folds(_part(spark, base, "train")).select(
+            "transaction_id", "is_fraud", "features", "fold").cache()
+        res = booster.cross_validate(folds)
+        folds.unpersist()
+        return res
+    return _memo(spark, base, "cv", run)
+
+
 def cv_scores(spark: SparkSession, base: str) -> DataFrame:
     """Mean and population spread of ROC-AUC and average precision over 5 folds."""
-    folds = split.assign_folds(_part(spark, base, "train")).select(
-        "transaction_id", "is_fraud", "features", "fold").cache()
-    res = booster.cross_validate(folds)
-    folds.unpersist()
+    res = _cv_results(spark, base)
     out = []
     for i, name in enumerate(("roc_auc", "average_precision")):
         vals = [r[i] for r in res if r[i] is not None]
@@ -164,15 +186,28 @@ def _profiles(spark, base) -> DataFrame:
         customer_profiles(spark, base), scratch_path(spark, "profiles")))
 
 
+def _profile_scaler(spark, base) -> dict:
+    return _memo(spark, base, "profile_scaler", lambda: profiles.measure_moments(_profiles(spark, base)))
+
+
 def standardize(spark: SparkSession, base: str) -> DataFrame:
     return _memo(spark, base, "standardized", lambda: write_and_read(
-        profiles.standardize(_profiles(spark, base)), scratch_path(spark, "standardized")))
+        profiles.standardize(_profiles(spark, base), _profile_scaler(spark, base)),
+        scratch_path(spark, "standardized")))
+
+
+def _save_scaler(spark, moments: dict, path: str) -> None:
+    """Profile scaler (mean and population spread per measure) as one JSON record."""
+    import json
+    spark.createDataFrame([(json.dumps(moments),)], "scaler string").coalesce(1).write.mode("overwrite").text(path)
 
 
 def _kmeans_model(spark, base):
     def build():
         model = segments.fit_kmeans(standardize(spark, base))
-        model.write().overwrite().save(scratch_path(spark, "kmeans"))
+        path = scratch_path(spark, "kmeans")
+        model.write().overwrite().save(f"{path}/model")
+        _save_scaler(spark, _profile_scaler(spark, base), f"{path}/scaler")
         return model
     return _memo(spark, base, "kmeans", build)
 
@@ -218,13 +253,16 @@ def customer_segmentation(spark: SparkSession, base: str) -> DataFrame:
     segment table (CSV with header) next to the models."""
     seg = kmeans_segments(spark, base).select("customer_id", "segment", "segment_label")
     db = dbscan_outliers(spark, base).select("customer_id", "dbscan_cluster", "is_outlier_customer")
-    out = _profiles(spark, base).join(seg, "customer_id").join(db, "customer_id")
+    out = write_and_read(_profiles(spark, base).join(seg, "customer_id").join(db, "customer_id"),
+                         scratch_path(spark, "segments"))
     out.write.mode("overwrite").option("header", True).csv(scratch_path(spark, "segments_csv"))
+    summarize_segments(out).write.mode("overwrite").option("header", True).csv(
+        scratch_path(spark, "segment_summary_csv"))
     return out
 
 
-def segment_summary(spark: SparkSession, base: str) -> DataFrame:
-    seg = customer_segmentation(spark, base)
+def summarize_segments(seg: DataFrame) -> DataFrame:
+    """Customers, mean spend, mean frequency and outlier rate per segment label."""
     return (seg.groupBy("segment_label")
                .agg(F.count(F.lit(1)).alias("customers"),
                     F.bround(F.avg("total_spend_30d"), 2).alias("avg_spend"),
@@ -232,6 +270,10 @@ def segment_summary(spark: SparkSession, base: str) -> DataFrame:
                     F.bround(F.avg("is_outlier_customer"), 2).alias("outlier_rate")))
 
 
+def segment_summary(spark: SparkSession, base: str) -> DataFrame:
+    return summarize_segments(customer_segmentation(spark, base))
+
+
 # ---- scoring with the trained models and the whole training run ---------------
 
 def batch_scoring(spark: SparkSession, base: str) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import requests as rq
-from riskloom.session import table_path
+from riskloom.plans.materialize import write_and_read
+from riskloom.session import scratch_path, table_path
 from riskloom.sources.tables import read_requests
 
 
@@ -14,7 +15,10 @@ def _requests(spark, base) -> DataFrame:
 
 
 def validate_requests(spark: SparkSession, base: str) -> DataFrame:
-    return rq.validation_report(_requests(spark, base))
+    """Validity and reason per request; rejected requests are written to a quarantine table."""
+    reqs = _requests(spark, base)
+    rq.quarantine(reqs).write.mode("overwrite").parquet(scratch_path(spark, "quarantine"))
+    return rq.validation_report(reqs)
 
 
 def request_defaults(spark: SparkSession, base: str) -> DataFrame:
@@ -26,7 +30,11 @@ def score_scrub(spark: SparkSession, base: str) -> DataFrame:
 
 
 def request_scoring(spark: SparkSession, base: str) -> DataFrame:
-    return rq.score_requests(_requests(spark, base))
+    """Decisions for valid requests (first arrival per transaction); rejected requests go
+    to a quarantine table and the decisions are written as a table."""
+    reqs = _requests(spark, base)
+    rq.quarantine(reqs).write.mode("overwrite").parquet(scratch_path(spark, "quarantine"))
+    return write_and_read(rq.score_requests(reqs), scratch_path(spark, "request_decisions"))
 
 
 def quarantine_summary(spark: SparkSession, base: str) -> DataFrame:

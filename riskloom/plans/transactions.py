@@ -146,9 +146,13 @@ def ensemble_score(spark: SparkSession, base: str) -> DataFrame:
 
 
 def rule_scoring(spark: SparkSession, base: str) -> DataFrame:
-    """Decision fields for every current transaction with the stand-in model."""
-    return score_rows(feature_table(spark, base)).select(
+    """Decision fields for every current transaction with the stand-in model; the
+    decisions table (the six fields plus the ISO scoring time) is written too."""
+    scored = score_rows(feature_table(spark, base)).select(
         "transaction_id", "risk_score", "decision", "xgb_probability", "anomaly_score", "rule_flags")
+    stamp = F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+    table = write_and_read(scored.withColumn("timestamp", stamp), scratch_path(spark, "rule_decisions"))
+    return table.drop("timestamp")
 
 
 def decision_tiers(spark: SparkSession, base: str) -> DataFrame:
