@@ -152,17 +152,28 @@ def validation_report(requests: DataFrame) -> DataFrame:
     return validate(requests).select("arrival_id", "transaction_id", "valid", "reason")
 
 
+def rows_where_valid(validated: DataFrame, valid: bool = True) -> DataFrame:
+    """Valid (or rejected) rows of ``validate``'s output.
+
+    The condition references the partition-id column, which keeps the filter
+    above the projection that computes `valid`; otherwise the optimizer
+    pushes it into the scan and repeats every check inside the filter.
+    """
+    flag = F.col("valid") if valid else ~F.col("valid")
+    return validated.where(flag & (F.col("_pid2") >= 0))
+
+
 def quarantine(requests: DataFrame) -> DataFrame:
     """Rejected requests with their reason, body kept for inspection."""
-    return (validate(requests).where(~F.col("valid"))
+    return (rows_where_valid(validate(requests), valid=False)
             .select("arrival_id", "received_at", "body", "transaction_id", "reason"))
 
 
 def quarantine_summary(requests: DataFrame) -> DataFrame:
     """Per rejection reason: rejected requests and their share of all requests in %."""
-    v = validation_report(requests)
-    total = v.count()
-    return (v.where(~F.col("valid")).groupBy("reason").agg(F.count(F.lit(1)).alias("rejected"))
+    v = validate(requests)
+    total = requests.count()
+    return (rows_where_valid(v, valid=False).groupBy("reason").agg(F.count(F.lit(1)).alias("rejected"))
              .withColumn("rejected_pct", F.col("rejected") * 100.0 / F.lit(max(total, 1))))
 
 
@@ -178,9 +189,7 @@ def with_defaults(validated: DataFrame) -> DataFrame:
         default = FIELD_DEFAULTS.get(name, 0)
         typ = "int" if name in INT_FEATURES else "double"
         cols.append(F.when(f.absent_or_null, F.lit(default).cast(typ)).otherwise(f.number.cast(typ)).alias(name))
-    # Referencing the partition-id column keeps this filter above the projection
-    # that computes `valid` (it is not pushed down and inlined into the scan).
-    return validated.where(F.col("valid") & (F.col("_pid2") >= 0)).select(*cols)
+    return rows_where_valid(validated).select(*cols)
 
 
 def request_defaults(requests: DataFrame) -> DataFrame:
@@ -218,7 +227,12 @@ DECISION_OUTPUT = ("transaction_id", "arrival_id", "risk_score", "decision", "xg
 
 def score_requests(requests: DataFrame) -> DataFrame:
     """One decision per valid transaction_id (first arrival), stand-in model."""
-    rows = first_arrivals(with_defaults(validate(requests)))
+    return score_validated(validate(requests))
+
+
+def score_validated(validated: DataFrame) -> DataFrame:
+    """Decisions from ``validate``'s output: first valid arrival per transaction_id."""
+    rows = first_arrivals(with_defaults(validated))
     return score_rows(scrubbed(rows)).select(*DECISION_OUTPUT)
 
 

@@ -16,9 +16,14 @@ def _requests(spark, base) -> DataFrame:
 
 def validate_requests(spark: SparkSession, base: str) -> DataFrame:
     """Validity and reason per request; rejected requests are written to a quarantine table."""
-    reqs = _requests(spark, base)
-    rq.quarantine(reqs).write.mode("overwrite").parquet(scratch_path(spark, "quarantine"))
-    return rq.validation_report(reqs)
+    validated = rq.validate(_requests(spark, base)).persist()
+    (rq.rows_where_valid(validated, valid=False)
+       .select("arrival_id", "received_at", "body", "transaction_id", "reason")
+       .write.mode("overwrite").parquet(scratch_path(spark, "quarantine")))
+    out = write_and_read(validated.select("arrival_id", "transaction_id", "valid", "reason"),
+                         scratch_path(spark, "validation"))
+    validated.unpersist()
+    return out
 
 
 def request_defaults(spark: SparkSession, base: str) -> DataFrame:
@@ -32,9 +37,13 @@ def score_scrub(spark: SparkSession, base: str) -> DataFrame:
 def request_scoring(spark: SparkSession, base: str) -> DataFrame:
     """Decisions for valid requests (first arrival per transaction); rejected requests go
     to a quarantine table and the decisions are written as a table."""
-    reqs = _requests(spark, base)
-    rq.quarantine(reqs).write.mode("overwrite").parquet(scratch_path(spark, "quarantine"))
-    return write_and_read(rq.score_requests(reqs), scratch_path(spark, "request_decisions"))
+    validated = rq.validate(_requests(spark, base)).persist()
+    (rq.rows_where_valid(validated, valid=False)
+       .select("arrival_id", "received_at", "body", "transaction_id", "reason")
+       .write.mode("overwrite").parquet(scratch_path(spark, "quarantine")))
+    out = write_and_read(rq.score_validated(validated), scratch_path(spark, "request_decisions"))
+    validated.unpersist()
+    return out
 
 
 def quarantine_summary(spark: SparkSession, base: str) -> DataFrame:

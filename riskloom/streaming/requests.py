@@ -45,7 +45,7 @@ def _latest(df: DataFrame, n: int) -> DataFrame:
 def process_batch(batch: DataFrame, epoch_id: int, out: str) -> None:
     spark = batch.sparkSession
     validated = rq.validate(batch).persist()
-    write_epoch(validated.where(~F.col("valid")).select("arrival_id", "received_at", "body", "transaction_id",
+    write_epoch(rq.rows_where_valid(validated, valid=False).select("arrival_id", "received_at", "body", "transaction_id",
                                                         "reason"), f"{out}/quarantine", epoch_id)
     batch_firsts = rq.first_arrivals(rq.with_defaults(validated)).persist()
     firsts = batch_firsts
