@@ -180,28 +180,30 @@ def threshold_sweep(scored: DataFrame, score: str = "risk_score", label: str = "
     """Precision, recall, F1 of ``score >= t`` for each threshold.
 
     Rows are first reduced to one per (score, class) with partial
-    aggregation; one aggregate over that small table then gives the true and
-    false positives of every threshold, and the single row is unpivoted.
+    aggregation; each of those few rows then counts towards every threshold
+    it reaches, and a group-by gives the true and false positives per
+    threshold.
     """
+    spark = scored.sparkSession
     y = F.col(label) == 1
     per = (scored.where(F.col(label).isNotNull())
                  .groupBy(F.col(score).alias("_s"), y.alias("_y"))
-                 .agg(F.count(F.lit(1)).alias("_n")))
-    n, pos = F.col("_n"), F.col("_y")
-    aggs = [F.coalesce(F.sum(F.when(pos, n)), F.lit(0)).alias("_P")]
-    for t in thresholds:
-        hit = F.col("_s") >= t
-        aggs += [F.coalesce(F.sum(F.when(hit & pos, n)), F.lit(0)).alias(f"_tp{t}"),
-                 F.coalesce(F.sum(F.when(hit & ~pos, n)), F.lit(0)).alias(f"_fp{t}")]
-    row = per.agg(*aggs)
-    structs = []
-    for t in thresholds:
-        tp, fp = F.col(f"_tp{t}"), F.col(f"_fp{t}")
-        fn = F.col("_P") - tp
-        p, r, f = _prf(tp, fp, fn)
-        structs.append(F.struct(F.lit(t).alias("threshold"), p.alias("precision"),
-                                r.alias("recall"), f.alias("f1")))
-    return row.select(F.inline(F.array(*structs)))
+                 .agg(F.count(F.lit(1)).alias("_n"))).persist()
+    positives = per.agg(F.coalesce(F.sum(F.when(F.col("_y"), F.col("_n"))), F.lit(0))).first()[0]
+    reached = F.filter(F.array(*[F.lit(t) for t in thresholds]), lambda t: t <= F.col("_s"))
+    hits = (per.select(F.explode(reached).alias("threshold"), "_y", "_n")
+               .groupBy("threshold")
+               .agg(F.sum(F.when(F.col("_y"), F.col("_n"))).alias("tp"),
+                    F.sum(F.when(~F.col("_y"), F.col("_n"))).alias("fp")))
+    # The threshold list is a short literal: every threshold gets a row, zero hits included.
+    grid = spark.createDataFrame([(int(t),) for t in thresholds], "threshold int")
+    counts = grid.join(hits, "threshold", "left").select(
+        "threshold", F.coalesce("tp", F.lit(0)).alias("tp"), F.coalesce("fp", F.lit(0)).alias("fp"))
+    p, r, _ = _prf(F.col("tp"), F.col("fp"), F.lit(positives) - F.col("tp"))
+    pr = counts.select("threshold", p.alias("precision"), r.alias("recall"))
+    f1 = F.coalesce(F.try_divide(2 * F.col("precision") * F.col("recall"),
+                                 F.col("precision") + F.col("recall")), F.lit(0.0)).cast("double")
+    return pr.select("threshold", "precision", "recall", f1.alias("f1"))
 
 
 def best_threshold(sweep: DataFrame) -> DataFrame:
