@@ -16,14 +16,12 @@ def _requests(spark, base) -> DataFrame:
 
 def validate_requests(spark: SparkSession, base: str) -> DataFrame:
     """Validity and reason per request; rejected requests are written to a quarantine table."""
-    validated = rq.validate(_requests(spark, base)).persist()
+    validated = rq.validate(_requests(spark, base))
     (rq.rows_where_valid(validated, valid=False)
        .select("arrival_id", "received_at", "body", "transaction_id", "reason")
        .write.mode("overwrite").parquet(scratch_path(spark, "quarantine")))
-    out = write_and_read(validated.select("arrival_id", "transaction_id", "valid", "reason"),
-                         scratch_path(spark, "validation"))
-    validated.unpersist()
-    return out
+    return write_and_read(validated.select("arrival_id", "transaction_id", "valid", "reason"),
+                          scratch_path(spark, "validation"))
 
 
 def request_defaults(spark: SparkSession, base: str) -> DataFrame:
@@ -37,13 +35,13 @@ def score_scrub(spark: SparkSession, base: str) -> DataFrame:
 def request_scoring(spark: SparkSession, base: str) -> DataFrame:
     """Decisions for valid requests (first arrival per transaction); rejected requests go
     to a quarantine table and the decisions are written as a table."""
-    validated = rq.validate(_requests(spark, base)).persist()
+    # Validation is recomputed for the two outputs: cheaper than caching the
+    # wide parsed-field table.
+    validated = rq.validate(_requests(spark, base))
     (rq.rows_where_valid(validated, valid=False)
        .select("arrival_id", "received_at", "body", "transaction_id", "reason")
        .write.mode("overwrite").parquet(scratch_path(spark, "quarantine")))
-    out = write_and_read(rq.score_validated(validated), scratch_path(spark, "request_decisions"))
-    validated.unpersist()
-    return out
+    return write_and_read(rq.score_validated(validated), scratch_path(spark, "request_decisions"))
 
 
 def quarantine_summary(spark: SparkSession, base: str) -> DataFrame:
