@@ -9,6 +9,14 @@ from pyspark.sql import functions as F
 # Lookup tables up to this many rows are shipped whole to every task.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
+_PERSISTED: list = []
+
+
+def release_lookups() -> None:
+    """Unpersist the lookup tables persisted so far (call once their joins have run)."""
+    while _PERSISTED:
+        _PERSISTED.pop().unpersist()
+
 
 def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "left",
                 max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
@@ -20,6 +28,7 @@ def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "left",
     shuffled join is planned and adaptive execution splits skewed partitions.
     """
     small = small.persist(StorageLevel.MEMORY_AND_DISK)
+    _PERSISTED.append(small)
     n = small.count()
     side = F.broadcast(small) if n <= max_broadcast_rows else small
     return big.join(side, on, how)

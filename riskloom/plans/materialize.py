@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators.current import clean_transactions, current_decisions
 from riskloom.operators.features import build_features
+from riskloom.operators.joins import release_lookups
 from riskloom.session import scratch_path, table_path
 from riskloom.sources.tables import read_decisions, read_landed_transactions
 
@@ -43,6 +44,7 @@ def _once(spark: SparkSession, base: str, name: str, source: str, build) -> Data
         if path is None:
             path = scratch_path(spark, name)
             build().write.mode("overwrite").parquet(path)
+            release_lookups()
             _WRITTEN[key] = path
     return spark.read.parquet(path)
 
