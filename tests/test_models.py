@@ -287,3 +287,30 @@ def test_segment_fraud_rates_against_pandas(spark, sf001):
         g = got.loc[k]
         assert (g.cards, g.decisions, g.fraud_count) == (w.cards, w.decisions, w.fraud)
         assert abs(g.block_pct - w.block) < 1e-9 and abs(g.avg_risk_score - w.avg) < 1e-9
+
+
+def test_pca_matches_eigen_decomposition(spark):
+    rng = np.random.default_rng(12)
+    X = rng.normal(0, 1, (200, 4)) @ np.array([[2, 0, 0, 0], [1, 1, 0, 0], [0, 0, 0.5, 0], [0, 0, 0, 0.1]])
+    X = (X - X.mean(0)) / X.std(0)
+    pdf = pd.DataFrame(X, columns=list("abcd")).assign(customer_id=[str(i) for i in range(len(X))])
+    out = segments.pca_2d(spark.createDataFrame(pdf), measures=tuple("abcd")).toPandas()
+    vals, vecs = np.linalg.eigh(np.cov(X.T))
+    order = np.argsort(vals)[::-1]
+    ratio = vals[order] / vals.sum()
+    assert abs(out.var_ratio1.iloc[0] - ratio[0]) < 1e-9 and abs(out.var_ratio2.iloc[0] - ratio[1]) < 1e-9
+    proj = X[out.customer_id.astype(int).to_numpy()] @ vecs[:, order[:2]]
+    for k, col in enumerate(("pc1", "pc2")):
+        assert np.allclose(np.abs(out[col].to_numpy()), np.abs(proj[:, k]), atol=1e-9)
+    assert abs(np.corrcoef(out.pc1, out.pc2)[0, 1]) < 1e-9 and abs(out.pc1.mean()) < 1e-9
+
+
+def test_k_sweep_laws(spark):
+    rng = np.random.default_rng(13)
+    X = np.vstack([rng.normal(c, 0.3, (25, 2)) for c in (0, 4, 8)])
+    pdf = pd.DataFrame(X, columns=["a", "b"]).assign(customer_id=[str(i) for i in range(len(X))])
+    out = segments.k_sweep(spark.createDataFrame(pdf), measures=("a", "b")).toPandas()
+    assert list(out.k) == list(range(2, 13)) and out.is_best.sum() == 1
+    assert out.silhouette.between(-1, 1).all()
+    assert (out.inertia <= ((X - X.mean(0)) ** 2).sum() + 1e-9).all()
+    assert int(out.loc[out.is_best == 1, "k"].iloc[0]) == 3
