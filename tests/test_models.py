@@ -4,8 +4,6 @@ import math
 
 import numpy as np
 import pandas as pd
-import pytest
-from pyspark.sql import functions as F
 
 from riskloom.models import iforest, segments, split
 from riskloom.models.smote import smote

@@ -5,7 +5,6 @@ with the DuckDB reference SQL, with lookups broadcast and shuffled, and with
 short window chunks.
 """
 
-import datetime as dt
 import os
 import tempfile
 

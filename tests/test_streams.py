@@ -4,7 +4,6 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from riskloom.operators import requests as rq
 from riskloom.operators.current import clean_transactions
