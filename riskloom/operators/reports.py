@@ -106,7 +106,8 @@ def decision_counts(decisions: DataFrame) -> DataFrame:
 
 def daily_kpis(decisions: DataFrame) -> DataFrame:
     """Per UTC scoring day: decisions, blocks, block rate, mean score, high-risk count."""
-    day = F.to_date(F.col("scored_at"))
+    # UTC calendar day from epoch seconds, whatever the session time zone.
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("scored_at")) / 86400).cast("int"))
     out = (decisions.groupBy(day.alias("day"))
                     .agg(F.count(F.lit(1)).alias("total"),
                          _count_if(F.col("decision") == "BLOCK").alias("blocked"),
