@@ -83,9 +83,10 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = SHINGLE_WORD
     smallest member, then in random blocks that differ from node to node.
 
     One row per document: ``doc_id``, ``text_hash`` (xxhash64 of the text),
-    ``n_shingles`` and ``component_id``, the smallest doc_id of its group. A
-    text without words is linked with nothing; null ids stay null unless a
-    copy has an id; equal rows are copies.
+    ``n_shingles``, ``component_id``, the smallest doc_id of its group, and
+    ``kept``, true for one text of each group. A text without words is linked
+    with nothing; a row without an id joins a group only as a copy of a text
+    that has one; equal rows are copies with equal results.
     """
     sets = stored(_sketches(docs, shingle_words, trees_for(recall, similarity)), "sketches")
     linked = sets.where("n_shingles > 0 and doc_id is not null")
@@ -106,11 +107,21 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = SHINGLE_WORD
     groups = components(links.union(_confirmed(rest, docs, nodes, shingle_words, similarity)))
 
     named = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    of_text = named.join(smallest, "component").select("fingerprint", "component_id")
-    return sets.select("doc_id", "text_hash", "n_shingles", "fingerprint").join(of_text, "fingerprint", "left") \
-        .select("doc_id", "text_hash", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component_id", "doc_id"))
-                .otherwise(F.col("doc_id")).alias("component_id"))
+    least = named.groupBy("component").agg(F.min(F.struct("doc_id", "text_hash")).alias("least"))
+    found = sets.select("doc_id", "text_hash", "n_shingles", "fingerprint") \
+        .join(named.join(least, "component").select("fingerprint", "least"), "fingerprint", "left")
+    alone = (F.col("n_shingles") == 0) | F.col("least").isNull()
+    return found.select(
+        "doc_id", "text_hash", "n_shingles", F.when(alone, F.col("doc_id")).otherwise(F.col("least.doc_id")).alias("component_id"),
+        (alone | F.struct("doc_id", "text_hash").eqNullSafe(F.col("least"))).alias("kept"))
+
+
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """The documents with one text of each near-duplicate group, all columns kept; equal rows become one."""
+    kept = near_duplicate_components(docs).where("kept").select("doc_id", "text_hash").distinct()
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    same = rows["doc_id"].eqNullSafe(kept["doc_id"]) & (rows["text_hash"] == kept["text_hash"])
+    return rows.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text_hash"]).select("row.*")
 
 
 def _sketches(docs: DataFrame, shingle_words: int, trees: int) -> DataFrame:
