@@ -17,7 +17,7 @@ from riskloom.llm.words import WordHashes, documents, utf8
 
 SHINGLE_WORDS, SIMILARITY, RECALL = 5, 0.8, 0.9999
 #: Minwise hashes of a text, branches at each node, depth of the first nodes and of the last.
-HASHES, BRANCHES, FIRST_DEPTH, LAST_DEPTH = 64, 2, 2, 4
+HASHES, BRANCHES, FIRST_DEPTH, LAST_DEPTH = 64, 2, 2, 3
 #: Nodes up to this size are compared exhaustively.
 SMALL_NODE = 64
 #: Estimates this many standard errors below the similarity sought are still confirmed on the full sets.
@@ -77,8 +77,9 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = SHINGLE_WORD
     others in few. Nodes that are too large branch on; small ones are compared
     pair by pair on their minwise hashes, and likely pairs are confirmed on
     the full sets. A first pass links each text with one partner in each node.
-    The second compares all pairs that are still in different components, so
-    that large groups of copies need few comparisons and lose no link. Nodes
+    The second takes the likely pairs that are still in different components
+    and compares their nodes on the full sets, so large groups of copies need
+    few comparisons and lose no link. Nodes
     of near copies, which no branching makes small, are compared with their
     smallest member, then in random blocks that differ from node to node.
 
@@ -101,10 +102,8 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = SHINGLE_WORD
     links = stored(_confirmed(first, docs, nodes, shingle_words, similarity), "links")
     groups = components(links)
     blocks = large.withColumn("path", F.xxhash64("path", F.pmod(F.xxhash64("path", "node"), F.ceil(F.col("size") / SMALL_NODE))))
-    rest = _compared(small.union(blocks).join(groups, "node", "left")
-                     .withColumn("component", F.coalesce("component", "node")), likely, apart=True).distinct()
-    rest = stored(rest.join(first, ["a", "b"], "left_anti"), "pairs")
-    groups = components(links.union(_confirmed(rest, docs, nodes, shingle_words, similarity)))
+    rest = stored(_apart(small.union(blocks).join(groups, "node", "left"), likely), "apart")
+    groups = components(links.union(_linked_within(rest, docs, nodes, shingle_words, similarity)))
 
     named = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = named.groupBy("component").agg(F.min(F.struct("doc_id", "text_hash")).alias("least"))
@@ -181,31 +180,48 @@ def _matrix(hashes: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(hashes.to_pylist()), np.uint8).reshape(-1, HASHES)
 
 
-def _compared(members: DataFrame, likely: float, apart: bool = False) -> DataFrame:
-    """Likely pairs (``a`` > ``b``) within each tree node.
+def _likely_rows(table: pa.Table, likely: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows of likely pairs within each tree node, by their distance in the table; the later row comes first."""
+    paths, groups, hashes = table.column("path").to_numpy(), table.column("component").to_numpy(), _matrix(table.column("hashes"))
+    shift = 1
+    while len(rows := np.flatnonzero(paths[shift:] == paths[:-shift])):
+        rows = rows[groups[rows] != groups[rows + shift]]
+        rows = rows[(hashes[rows] == hashes[rows + shift]).mean(axis=1) >= likely]
+        yield rows + shift, rows
+        shift += 1
+
+
+def _by_path(members: DataFrame) -> DataFrame:
+    return members.repartition("path").sortWithinPartitions("path", "node")
 
-    Each text with its smallest likely partner; or, if ``apart``, all likely
-    pairs in different components.
-    """
+
+def _compared(members: DataFrame, likely: float) -> DataFrame:
+    """Each text of each tree node with its smallest likely partner there, as pairs ``a`` > ``b``."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_nodes(batches):
-            paths, nodes, groups = (table.column(i).to_numpy() for i in (0, 1, 3))
-            hashes, pairs, partner, shift = _matrix(table.column(2)), [], np.full(len(paths), -1), 1
-            while len(rows := np.flatnonzero(paths[shift:] == paths[:-shift])):
-                rows = rows[groups[rows] != groups[rows + shift]] if apart else rows
-                alike = rows[(hashes[rows] == hashes[rows + shift]).mean(axis=1) >= likely]
-                partner[alike + shift] = alike
-                pairs.append((nodes[alike + shift], nodes[alike]))
-                shift += 1
+            nodes, partner = table.column("node").to_numpy(), np.full(table.num_rows, -1)
+            for later, earlier in _likely_rows(table, likely):
+                partner[later] = earlier
             found = np.flatnonzero(partner >= 0)
-            pairs = pairs if apart else [(nodes[found], nodes[partner[found]])]
-            for a, b in pairs:
-                yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+            yield pa.RecordBatch.from_arrays([pa.array(nodes[found]), pa.array(nodes[partner[found]])], names=["a", "b"])
+
+    return _by_path(members.select("path", "node", "hashes", F.col("node").alias("component"))).mapInArrow(compare, "a long, b long") \
+        .where("a <> b")
+
+
+def _apart(members: DataFrame, likely: float) -> DataFrame:
+    """The members (``path``, ``node``) with a likely partner of another component in their tree node."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_nodes(batches):
+            found = np.zeros(table.num_rows, bool)
+            for later, earlier in _likely_rows(table, likely):
+                found[later] = found[earlier] = True
+            yield from table.select(["path", "node"]).filter(pa.array(found)).to_batches()
 
-    group = F.col("component") if apart else F.lit(0).cast("long")
-    return members.select("path", "node", "hashes", group.alias("component")).repartition("path") \
-        .sortWithinPartitions("path", "node").mapInArrow(compare, "a long, b long").where("a <> b")
+    return _by_path(members.select("path", "node", "hashes", F.coalesce("component", "node").alias("component"))) \
+        .mapInArrow(compare, "path long, node long")
 
 
 def _whole_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -238,12 +254,16 @@ def _with_smallest(large: DataFrame, likely: float) -> DataFrame:
         .mapInArrow(compare, "a long, b long")
 
 
+def _texts(wanted: DataFrame, docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The texts (``node``, ``text``) of the wanted nodes."""
+    keys = wanted.distinct().join(nodes.select("node", "doc_id", "text_hash"), "node")
+    return stored(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("text").cast("string"))
+                  .join(keys, ["doc_id", "text_hash"]).select("node", "text"), "texts")
+
+
 def _confirmed(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "doc_id", "text_hash"), "node")
-    texts = stored(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("text").cast("string"))
-                   .join(wanted, ["doc_id", "text_hash"]).select("node", "text"), "texts")
-    percent = round(100 * similarity)
+    texts, percent = _texts(pairs.select(F.explode(F.array("a", "b")).alias("node")), docs, nodes), round(100 * similarity)
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, last = WordHashes(), (None, None)
@@ -262,6 +282,41 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, shingle_word
         .select("a", "b", "left", "right").mapInArrow(confirm, "a long, b long")
 
 
+def _linked_within(members: DataFrame, docs: DataFrame, nodes: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
+    """All members of each tree node compared on their full shingle sets; each is linked with the smallest it can reach there."""
+    percent = round(100 * similarity)
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = WordHashes()
+        for table in _whole_nodes(batches):
+            paths, own = table.column("path").to_numpy(), table.column("node").to_numpy()
+            starts = np.flatnonzero(np.append(True, paths[1:] != paths[:-1]))
+            for start, end in zip(starts, np.append(starts[1:], len(paths))):
+                sets = [shingles(known.of(text.lower().split()), shingle_words)
+                        for text in utf8(table.column("text").slice(start, end - start).combine_chunks())]
+                both, sizes = common_sizes(sets), np.array([len(s) for s in sets])
+                linked, reach = 100 * both >= percent * (sizes[:, None] + sizes - both), np.arange(len(sets))
+                while (nearer := np.where(linked, reach, len(sets)).min(axis=1)).sum() < reach.sum():
+                    reach = nearer
+                yield pa.RecordBatch.from_arrays([pa.array(own[start:end]), pa.array(own[start:end][reach])], names=["a", "b"])
+
+    texts = _texts(members.select("node"), docs, nodes)
+    return _by_path(members.join(texts, "node").select("path", "node", "text")).mapInArrow(link, "a long, b long").where("a <> b")
+
+
+def common_sizes(sets: list[np.ndarray]) -> np.ndarray:
+    """Number of common elements of every two sets, as products of their incidence rows."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    values, column = np.unique(np.concatenate(sets), return_inverse=True)
+    order, width, total = np.argsort(column, kind="stable"), 1 << 14, np.zeros((len(sets), len(sets)))
+    bounds = np.searchsorted(column[order], np.arange(0, len(values) + width, width))
+    for i, (start, end) in enumerate(zip(bounds[:-1], bounds[1:])):
+        part = np.zeros((len(sets), width), np.float32)
+        part[owner[order[start:end]], column[order[start:end]] - i * width] = 1
+        total += part @ part.T
+    return total.astype(np.int64)
+
+
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of each document by word pairs; the smallest doc_id of a group is kept."""
     found = near_duplicate_components(documents(spark, folder), shingle_words=2)
