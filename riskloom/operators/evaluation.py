@@ -39,6 +39,7 @@ def descending_running_totals(counts: DataFrame, ranges: int = 64) -> DataFrame:
     counts = counts.withColumn("_key", -F.col("score").cast("double"))
     probs = [i / ranges for i in range(1, ranges)]
     cuts = sorted(set(counts.approxQuantile("_key", probs, 0.001))) if ranges > 1 else []
+    cuts = cuts or [0.0]  # nothing to rank
     splits = [float("-inf")] + [c for c in cuts if c not in (float("-inf"), float("inf"))] + [float("inf")]
     b = Bucketizer(splits=splits, inputCol="_key", outputCol="_range", handleInvalid="keep")
     ranged = b.transform(counts)

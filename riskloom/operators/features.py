@@ -24,7 +24,7 @@ statistics are grouped aggregates (combined map-side) joined back once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions import epoch_second, haversine_km, high_risk_flag
@@ -164,6 +164,12 @@ def _travel_and_gap_columns() -> list:
     ]
 
 
+def _exact_mean(amount: str) -> Column:
+    """The mean, exactly 0 when the amounts cancel out; a sum of doubles can miss that by a rounding error."""
+    exact = F.col(amount).try_cast("decimal(28,6)")
+    return F.when((F.sum(exact) == 0) & (F.count(exact) == F.count(amount)), F.lit(0.0)).otherwise(F.avg(amount))
+
+
 def _card_lookup(keyed: DataFrame) -> DataFrame:
     """Per (card, merchant) pair: pair count plus the card's amount mean and spread.
 
@@ -172,7 +178,7 @@ def _card_lookup(keyed: DataFrame) -> DataFrame:
     """
     pairs = keyed.groupBy("customer_id", "merchant_id").agg(F.count(F.lit(1)).alias("_pair_n"))
     cards = keyed.groupBy("customer_id").agg(
-        F.avg("amount").alias("cust_mean_amount"),
+        _exact_mean("amount").alias("cust_mean_amount"),
         F.stddev_samp("amount").alias("_cust_std"))
     return (pairs.join(cards, "customer_id")
                  .select(F.col("customer_id").alias("_lk_customer_id"),

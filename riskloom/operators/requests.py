@@ -44,7 +44,8 @@ REQUEST_FEATURE_ORDER = (
 # A bare NaN token is valid in request bodies but not in strict JSON: it is
 # rewritten to this string before parsing and read back as a NaN number.
 _NAN_MARK = "__bare_nan_token__"
-_NAN_TOKEN = r"(?<=[:\[,])(\s*)NaN(?=\s*[,}\]])"
+# Only complete strings may follow the token, else it stands inside one.
+_NAN_TOKEN = r'(?<=[:\[,])(\s*)NaN(?=\s*[,}\]](?:[^"\\]++|\\.|"(?:[^"\\]++|\\.)*+")*+$)'
 _NUMERIC_TEXT = r"^\s*-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*$"
 _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"
 
@@ -178,7 +179,7 @@ def quarantine_summary(requests: DataFrame) -> DataFrame:
 
 
 def with_defaults(validated: DataFrame) -> DataFrame:
-    """Valid requests as typed rows; absent or null fields take their defaults."""
+    """Valid requests as typed rows; absent, null or oversized integer fields take their defaults."""
     cols = [F.col("arrival_id"), F.col("transaction_id"), F.col("_s_customer_id").alias("customer_id")]
     for name in ("merchant_id", "merchant_category"):
         f = _Field(name)
@@ -188,7 +189,7 @@ def with_defaults(validated: DataFrame) -> DataFrame:
         f = _Field(name)
         default = FIELD_DEFAULTS.get(name, 0)
         typ = "int" if name in INT_FEATURES else "double"
-        cols.append(F.when(f.absent_or_null, F.lit(default).cast(typ)).otherwise(f.number.cast(typ)).alias(name))
+        cols.append(F.when(f.absent_or_null, F.lit(default).cast(typ)).otherwise(F.coalesce(f.number.try_cast(typ), F.lit(default).cast(typ))).alias(name))
     return rows_where_valid(validated).select(*cols)
 
 

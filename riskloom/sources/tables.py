@@ -41,7 +41,12 @@ def _present_columns(spark: SparkSession, path: str, fmt: str) -> list[str]:
     if fmt == "csv":
         # Header only: every column is read as text, no type inference.
         return spark.read.option("header", True).option("inferSchema", False).csv(path).columns
-    return spark.read.format(fmt).load(path).columns
+    return _load(spark, path, fmt).columns
+
+
+def _load(spark: SparkSession, path: str, fmt: str) -> DataFrame:
+    """All columns that any file of the table has: older files may lack the optional ones."""
+    return spark.read.format(fmt).option("mergeSchema", True).load(path)
 
 
 def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -67,7 +72,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
                .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
                .schema(text_schema).csv(path))
     else:
-        raw = spark.read.format(fmt).load(path)
+        raw = _load(spark, path, fmt)
     return _conform(raw, schema)
 
 
