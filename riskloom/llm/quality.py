@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.words import MEMO_WORDS, documents, in_remainder, utf8
+from riskloom.llm.words import MEMO_WORDS, documents, in_remainder, labelled, utf8
 
 #: Number of hashed features, a power of two.
 BUCKETS = 1 << 18
@@ -80,7 +80,7 @@ def _sigmoid(x):
     return 1 / (1 + np.exp(-np.clip(x, -35, 35)))
 
 
-def fit(labelled: DataFrame, key: str, text: str, label: str, most: int = MOST_LABELLED,
+def fit(rows: DataFrame, key: str, text: str, label: str, most: int = MOST_LABELLED,
         least_updates: int = 60_000) -> np.ndarray:
     """Train on labelled rows (label 0 or 1); the last weight is the intercept.
 
@@ -91,7 +91,7 @@ def fit(labelled: DataFrame, key: str, text: str, label: str, most: int = MOST_L
     and every text scores 0.5.
     """
     order = F.xxhash64(F.col(key).cast("string"), F.col(text))
-    sample = labelled.where(F.col(label).isNotNull()).select(
+    sample = rows.where(F.col(label).isNotNull()).select(
         order.alias("position"), F.col(label).cast("int").alias("label"), F.col(text).alias("text"))
     chosen = sample.select("position").orderBy("position").limit(most).agg(F.max("position")).head()[0]
 
@@ -141,7 +141,7 @@ def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of each document, learned from the labelled documents outside the held-out fifth."""
     docs = documents(spark, folder).select("doc_id", "text")
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(~in_remainder("doc_id", 5, 0)).select("doc_id", "quality")
-    weights = fit(docs.join(labels, "doc_id"), "doc_id", "text", "quality")
+    weights = fit(labelled(docs, labels, MOST_LABELLED), "doc_id", "text", "quality")
     return docs.select("doc_id", in_remainder("doc_id", 5, 0).alias("held_out"),
                        quality_score(F.col("text"), weights).alias("score")) \
         .withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))

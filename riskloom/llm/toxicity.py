@@ -16,10 +16,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.words import MEMO_WORDS, documents, in_remainder, utf8
+from riskloom.llm.words import labelled as with_labels
 from riskloom.session import scratch_path
 
 #: A text counts as toxic from this score on.
 TOXIC_FROM = 0.3
+#: Labelled documents that a classifier is fitted on at most.
+MOST_LABELLED = 20_000
 #: Terms that a lexicon holds at most, and how clearly (in standard errors) each must mark toxic texts.
 LEXICON_TERMS, CLEAR_FROM = 5_000, 3.0
 #: Words between an insult and a second-person pronoun that still count as near.
@@ -160,7 +163,7 @@ def fit(labelled: DataFrame, key: str, text: str, label: str) -> ToxicityModel:
 def fit_on_labels(spark: SparkSession, docs: DataFrame, folder: str) -> ToxicityModel:
     """Learn from the labelled documents outside the held-out quarter."""
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(~in_remainder("doc_id", 4, 2)).select("doc_id", "toxic")
-    return fit(docs.select("doc_id", "text").join(labels, "doc_id"), "doc_id", "text", "toxic")
+    return fit(with_labels(docs.select("doc_id", "text"), labels, MOST_LABELLED), "doc_id", "text", "toxic")
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

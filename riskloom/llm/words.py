@@ -38,6 +38,14 @@ def in_remainder(key: str, divisor: int, remainder: int) -> Column:
     return F.crc32(F.coalesce(F.col(key).cast("string"), F.lit("")).cast("binary")) % divisor == remainder
 
 
+def labelled(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
+    """The documents with a label, for at most ``most`` labels: those with the smallest hashes of their doc_id.
+
+    That bound makes the labels small enough to broadcast, so no text is shuffled.
+    """
+    return docs.join(F.broadcast(labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)), "doc_id")
+
+
 def utf8(texts: pa.Array) -> list[bytes]:
     """Each text's UTF-8 bytes; a null text is empty."""
     return pc.fill_null(texts.cast(pa.large_binary()), b"").to_pylist()
