@@ -46,13 +46,17 @@ REQUEST_FEATURE_ORDER = (
 _NAN_MARK = "__bare_nan_token__"
 # Only complete strings may follow the token, else it stands inside one.
 _NAN_TOKEN = r'(?<=[:\[,])(\s*)NaN(?=\s*[,}\]](?:[^"\\]++|\\.|"(?:[^"\\]++|\\.)*+")*+$)'
+# Follows each body in the array it is parsed in, which shows that the body was one value and nothing more.
+_END_MARK = "__end_of_body__"
 _NUMERIC_TEXT = r"^\s*-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*$"
 _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"
 
 
 def parse_body(body: Column) -> Column:
-    """Body text to a variant; null when it is not valid JSON."""
-    return F.try_parse_json(F.regexp_replace(body, _NAN_TOKEN, f'$1"{_NAN_MARK}"'))
+    """Body text to a variant; null when it is not one valid JSON value, or when text follows that value."""
+    marked = F.regexp_replace(body, _NAN_TOKEN, f'$1"{_NAN_MARK}"')
+    parsed = F.try_parse_json(F.concat(F.lit("["), marked, F.lit(f',"{_END_MARK}"]')))
+    return F.when(F.try_variant_get(parsed, "$[1]", "string") == _END_MARK, F.try_variant_get(parsed, "$[0]", "variant"))
 
 
 _FIELDS = ("transaction_id", "customer_id", "amount", "merchant_id", "merchant_category") + REQUEST_FEATURE_ORDER

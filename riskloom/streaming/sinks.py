@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def _complete_epochs(spark: SparkSession, table: str) -> list[str]:
+    """Folders of the epochs whose write was committed; a crash can leave others behind."""
+    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table}/epoch=*/_SUCCESS")
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
+    return [mark.getPath().getParent().toString() for mark in found or []]
 
 
 def epoch_path(table: str, epoch_id: int) -> str:
@@ -27,13 +28,9 @@ def write_epoch(df: DataFrame, table: str, epoch_id: int) -> None:
 
 
 def read_before(spark: SparkSession, table: str, epoch_id: int | None = None) -> DataFrame | None:
-    """All epochs of a table (before ``epoch_id`` when given), or None if empty."""
-    if not _exists(spark, table):
-        return None
-    df = spark.read.parquet(table)
-    if epoch_id is not None:
-        df = df.where(F.col("epoch") < epoch_id)
-    return df
+    """All complete epochs of a table (before ``epoch_id`` when given), or None if there are none."""
+    paths = [p for p in _complete_epochs(spark, table) if epoch_id is None or int(p.rsplit("=", 1)[1]) < epoch_id]
+    return spark.read.option("basePath", table).parquet(*paths) if paths else None
 
 
 def read_latest(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:

@@ -1,5 +1,7 @@
 """Inputs that once broke a job or changed its result; all rows are made up for the tests."""
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from riskloom.operators.evaluation import descending_running_totals, score_counts
@@ -7,6 +9,7 @@ from riskloom.operators.features import _exact_mean
 from riskloom.operators.requests import parse_body
 from riskloom.session import scratch_path
 from riskloom.sources.tables import read_landed_transactions
+from riskloom.streaming.sinks import epoch_path, read_before, read_latest, write_epoch
 
 
 def test_older_files_without_labels_do_not_hide_those_of_newer_ones(spark, sf0001):
@@ -30,6 +33,25 @@ def test_nan_inside_text_is_text(spark):
     assert [tuple(r) for r in rows] == [("Foo, NaN, Bar", True), (None, True), (None, True)]
 
 
+def test_text_after_the_object_makes_a_body_malformed(spark):
+    bodies = {'{"a": 1}': True, ' {"a": 1} ': True, '{"a": 1} trailing': False, '{"a": 1}{"b": 2}': False,
+              '{"a": 1}, {"b": 2}': False, '{"a": 1}] x': False, '{"a": "cut': False, '{"a": 1': False, "": False}
+    table = spark.createDataFrame([(b,) for b in bodies], "body string")
+    assert {r.body: r.ok for r in table.select("body", parse_body(F.col("body")).isNotNull().alias("ok")).collect()} == bodies
+
+
+def test_an_epoch_cut_off_by_a_crash_is_not_read(spark):
+    table = scratch_path(spark, "epochs")
+    write_epoch(spark.range(3), table, 0)
+    Path(epoch_path(table, 0).removeprefix("file:"), "_SUCCESS").unlink()
+    assert read_before(spark, table) is None
+    write_epoch(spark.range(3), table, 0)
+    write_epoch(spark.range(5), table, 1)
+    assert read_before(spark, table).count() == 8
+    assert read_before(spark, table, 1).count() == 3
+    assert read_latest(spark, table).count() == 5
+
+
 def test_curves_of_no_decisions_are_empty(spark):
     none = spark.createDataFrame([], "score double, label int")
     assert descending_running_totals(score_counts(none, "score", "label")).count() == 0
