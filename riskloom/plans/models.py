@@ -43,8 +43,7 @@ def _memo(spark: SparkSession, base: str, name: str, build):
 def split_table(spark: SparkSession, base: str) -> DataFrame:
     """Labelled feature vectors with their 'train' / 'test' split, written once."""
     def build():
-        ft = feature_table(spark, base)
-        vec = feature_vectors(ft).join(ft.select("transaction_id", "transaction_time"), "transaction_id")
+        vec = feature_vectors(feature_table(spark, base), "transaction_time")
         return write_and_read(split.stratified_split(vec), scratch_path(spark, "split"))
     return _memo(spark, base, "split", build)
 

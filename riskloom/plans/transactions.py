@@ -84,10 +84,10 @@ def time_gap_features(spark: SparkSession, base: str) -> DataFrame:
     return _features(spark, base, "mins_since_last_txn", "is_rapid_succession")
 
 
-def feature_vectors(features: DataFrame) -> DataFrame:
-    """transaction_id, is_fraud and the 22 model inputs as an array (null as 0)."""
+def feature_vectors(features: DataFrame, *others: str) -> DataFrame:
+    """transaction_id, is_fraud, any other columns named, and the 22 model inputs as an array (null as 0)."""
     return features.select(
-        "transaction_id", "is_fraud",
+        "transaction_id", "is_fraud", *others,
         F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in FEATURE_COLUMNS]).alias("features"))
 
 
