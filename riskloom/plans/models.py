@@ -74,12 +74,23 @@ def smote_oversample(spark: SparkSession, base: str) -> DataFrame:
 
 # ---- booster -----------------------------------------------------------------
 
-def fitted_booster(spark: SparkSession, base: str):
+FOLDS = 5
+
+
+def _boosters(spark: SparkSession, base: str) -> tuple[list, DataFrame]:
+    """The models of the cross-validation and, last, the one of all training rows, with the folds.
+    All are fitted in one job; the last is saved."""
     def build():
-        model = booster.fit_booster(_part(spark, base, "train"))
-        model.write().overwrite().save(scratch_path(spark, "booster"))
-        return model
-    return _memo(spark, base, "booster", build)
+        folds = write_and_read(split.assign_folds(_part(spark, base, "train"), FOLDS), scratch_path(spark, "folds"))
+        parts = [folds.where(F.col("fold") != f) for f in range(FOLDS)] + [folds]
+        models = booster.fit_boosters(parts)
+        models[-1].save(spark, scratch_path(spark, "booster"))
+        return models, folds
+    return _memo(spark, base, "boosters", build)
+
+
+def fitted_booster(spark: SparkSession, base: str) -> booster.Booster:
+    return _boosters(spark, base)[0][-1]
 
 
 def fraud_classifier(spark: SparkSession, base: str) -> DataFrame:
@@ -87,13 +98,9 @@ def fraud_classifier(spark: SparkSession, base: str) -> DataFrame:
 
 
 def booster_training(spark: SparkSession, base: str) -> DataFrame:
-    """Held-out metrics record of the booster, written as JSON, after the 5-fold
-    cross-validation (run alongside the final fit) and the importance table."""
-    from concurrent.futures import ThreadPoolExecutor
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        cv = pool.submit(cv_scores, spark, base)
-        pool.submit(fitted_booster, spark, base).result()
-        write_and_read(cv.result(), scratch_path(spark, "cv_scores"))
+    """Held-out metrics record of the booster, written as JSON beside the scores of
+    the 5-fold cross-validation and the importance table."""
+    write_and_read(cv_scores(spark, base), scratch_path(spark, "cv_scores"))
     write_and_read(feature_importance(spark, base), scratch_path(spark, "feature_importance"))
     scored = fraud_classifier(spark, base).withColumnRenamed("is_fraud", "label")
     metrics = evaluation.metrics_record(scored, "probability", "label")
@@ -106,13 +113,10 @@ def feature_importance(spark: SparkSession, base: str) -> DataFrame:
     return spark.createDataFrame(rows, "rank int, feature string, importance double")
 
 
-def _cv_results(spark: SparkSession, base: str):
+def _cv_results(spark: SparkSession, base: str) -> list[tuple]:
     def run():
-        folds = split.assign_folds(_part(spark, base, "train")).select(
-            "transaction_id", "is_fraud", "features", "fold").cache()
-        res = booster.cross_validate(folds)
-        folds.unpersist()
-        return res
+        models, folds = _boosters(spark, base)
+        return booster.fold_quality(models[:-1], folds)
     return _memo(spark, base, "cv", run)
 
 

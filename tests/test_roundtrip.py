@@ -5,7 +5,6 @@ import tempfile
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from riskloom.models import booster, iforest
@@ -59,8 +58,8 @@ def test_booster_save_load(spark):
     train = _rows(spark, 300, 2)
     model = booster.fit_booster(train, settings={"trees": 5})
     path = os.path.join(tempfile.mkdtemp(prefix="booster-"), "m")
-    model.write().overwrite().save(path)
-    loaded = PipelineModel.load(path)
+    model.save(spark, path)
+    loaded = booster.load_booster(spark, path)
     a = {r.transaction_id: r.probability for r in booster.predict(model, train).collect()}
     b = {r.transaction_id: r.probability for r in booster.predict(loaded, train).collect()}
     assert a == b
