@@ -16,7 +16,7 @@ from riskloom.llm.words import WordHashes, documents, utf8
 LEAST_WORDS, MOST_COVERED, LONGEST_WORDS = 8, 0.5, 200
 MIN_DOCUMENT_WORDS = 50
 
-_BLOCK_WORDS = 1 << 20
+_BLOCK_WORDS = 1 << 18
 _SYMBOLS = b"#*$%&|<>"
 _NOT_WORD_STARTS = b" \t\n\r\x0b\x0c" + bytes(range(0x80, 0xC0))
 _FIELDS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "covered_words", "longest_repeat")
@@ -52,7 +52,7 @@ def repetition(text: Column) -> Column:
 
 
 def _blocks(texts: list[bytes]) -> Iterator[list[bytes]]:
-    """Texts whose suffixes are sorted together: about a million words, or one longer text."""
+    """Texts whose suffixes are sorted together: about a quarter of a million words, or one longer text."""
     block, size = [], 0
     for text in texts:
         if block and size + len(text) > 6 * _BLOCK_WORDS:
