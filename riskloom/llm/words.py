@@ -88,7 +88,7 @@ class PieceIds(dict):
 
     def split(self, texts: list[str]) -> Iterator[list[str]]:
         """The pieces of each text, once all of them have been encoded."""
-        for group in _by_size(texts, 8 * self.batch_bytes):
+        for group in _by_size(texts, self.batch_bytes):
             if len(self) >= MEMO_WORDS:
                 self.clear()
             pieces = [_PIECE.findall(text) for text in group]
