@@ -284,11 +284,10 @@ def batch_scoring(spark: SparkSession, base: str) -> DataFrame:
     (clipped anomaly scale) and the business rules into the decision fields."""
     from riskloom.operators.rules import score_rows
     ft = feature_table(spark, base)
-    vec = feature_vectors(ft)
-    p = booster.predict(fitted_booster(spark, base), vec).select("transaction_id", "probability")
+    vec = feature_vectors(ft, *[c for c in ft.columns if c not in ("transaction_id", "is_fraud")])
     a = iforest.clip_scores(iforest.score_forest(fitted_forest(spark, base), vec)).select(
         "transaction_id", "anomaly_a")
-    rows = ft.join(p, "transaction_id").join(a, "transaction_id")
+    rows = vec.withColumn("probability", fitted_booster(spark, base).probability("features")).join(a, "transaction_id")
     scored = score_rows(rows, F.col("probability"), F.col("anomaly_a"))
     stamp = F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
     return scored.select("transaction_id", "risk_score", "decision", "xgb_probability", "anomaly_score",
@@ -297,9 +296,8 @@ def batch_scoring(spark: SparkSession, base: str) -> DataFrame:
 
 def training_run(spark: SparkSession, base: str) -> DataFrame:
     """Features, split, booster (model, metrics JSON, importances), forest,
-    segmentation and calibration, each written under the shared folder.
+    segmentation and calibration of the trained score, each written under the shared folder.
     Returns one row per artefact with its row count."""
-    from riskloom.operators.rules import score_rows
     out = []
 
     def keep(name, df):
@@ -315,8 +313,8 @@ def training_run(spark: SparkSession, base: str) -> DataFrame:
     keep("anomaly_scores", anomaly_model_training(spark, base))
     keep("segments", customer_segmentation(spark, base))
     keep("segment_summary", segment_summary(spark, base))
-    test_rows = split_table(spark, base).where(F.col("split") == "test").select("transaction_id")
-    scored = score_rows(feature_table(spark, base).join(test_rows, "transaction_id"))
+    held_out = _part(spark, base, "test").select("transaction_id", "is_fraud")
+    scored = batch_scoring(spark, base).join(held_out, "transaction_id")
     keep("calibration", evaluation.mark_best(evaluation.threshold_sweep(scored, "risk_score", "is_fraud")))
     return spark.createDataFrame(out, "artefact string, path string, rows bigint")
 
