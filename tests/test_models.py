@@ -200,6 +200,17 @@ def test_booster_separates_and_repeats(spark):
     assert all(a[2] >= b[2] for a, b in zip(imp, imp[1:]))
 
 
+def test_booster_samples_large_tables_and_accepts_empty_ones(spark):
+    from riskloom.models import booster
+    train = _rows(spark, 900, 300, width=22, seed=7)
+    assert 400 < booster._sampled(train, 600, seed=1).count() < 800
+    sampled, none = booster.fit_boosters([train, train.limit(0)], settings={"trees": 5}, max_rows=600)
+    scored = booster.predict(sampled, train).withColumnRenamed("is_fraud", "label")
+    assert evaluation.roc_auc(scored, "probability", "label").first().roc_auc >= 0.9
+    assert {r.probability for r in booster.predict(none, train).collect()} == {0.5}
+    assert booster.feature_importance(none) == []
+
+
 def test_distributed_dbscan_matches_radius_rule(spark):
     rng = np.random.default_rng(3)
     X = np.vstack([rng.normal(0, 0.2, (40, 3)), rng.normal(4, 0.2, (40, 3)), [[10, 10, 10], [-9, 7, 0]],
