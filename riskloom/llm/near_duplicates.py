@@ -17,9 +17,9 @@ from riskloom.llm.words import WordHashes, documents, utf8
 
 SHINGLE_WORDS, SIMILARITY, RECALL = 5, 0.8, 0.9999
 #: Minwise hashes of a text, branches at each node, depth of the first nodes and of the last.
-HASHES, BRANCHES, FIRST_DEPTH, LAST_DEPTH = 64, 2, 2, 3
-#: Nodes up to this size are compared exhaustively.
-SMALL_NODE = 64
+HASHES, BRANCHES, FIRST_DEPTH, LAST_DEPTH = 64, 2, 2, 16
+#: Nodes up to this size are compared in one piece; blocks of about so many texts that larger ones are cut into.
+SMALL_NODE, BLOCK = 64, 512
 #: Estimates this many standard errors below the similarity sought are still confirmed on the full sets.
 SLACK = 4.0
 
@@ -60,9 +60,9 @@ def branched(paths: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 def trees_for(recall: float, similarity: float) -> int:
-    """Independent trees needed so that a pair just similar enough shares a first node with this probability."""
+    """Independent trees needed so that a pair just similar enough shares a node of any depth with this probability."""
     missed = 0.0
-    for _ in range(FIRST_DEPTH):
+    for _ in range(LAST_DEPTH):
         missed = (1 - similarity + similarity * missed) ** BRANCHES
     return math.ceil(math.log(1 - recall) / math.log(missed))
 
@@ -80,8 +80,9 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = SHINGLE_WORD
     The second takes the likely pairs that are still in different components
     and compares their nodes on the full sets, so large groups of copies need
     few comparisons and lose no link. Nodes
-    of near copies, which no branching makes small, are compared with their
-    smallest member, then in random blocks that differ from node to node.
+    of texts so alike that branching does not thin them out are compared with
+    their smallest member, then block against block, each two blocks in a task
+    of their own.
 
     One row per document: ``doc_id``, ``text_hash`` (xxhash64 of the text),
     ``n_shingles``, ``component_id``, the smallest doc_id of its group, and
@@ -94,15 +95,16 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = SHINGLE_WORD
     nodes = stored(linked.groupBy("fingerprint").agg(
         F.min(F.struct("doc_id", "text_hash")).alias("own"), F.first("paths").alias("paths"), F.first("hashes").alias("hashes"))
         .select("own.*", "fingerprint", "paths", "hashes").withColumn("node", F.monotonically_increasing_id()), "distinct-texts")
-    small, large = _members(nodes)
+    small, crowded = _members(nodes)
     likely = similarity - SLACK * math.sqrt(similarity * (1 - similarity) / HASHES)
 
-    first = _compared(small, likely).union(_with_smallest(large, likely)).distinct()
+    first = _compared(small, likely).union(_with_smallest(crowded, likely)).distinct()
     first = stored(first, "pairs")
     links = stored(_confirmed(first, docs, nodes, shingle_words, similarity), "links")
     groups = components(links)
-    blocks = large.withColumn("path", F.xxhash64("path", F.pmod(F.xxhash64("path", "node"), F.ceil(F.col("size") / SMALL_NODE))))
-    rest = stored(_apart(small.union(blocks).join(groups, "node", "left"), likely), "apart")
+    small, crowded = (members.join(groups, "node", "left").select("path", "node", "hashes", F.coalesce("component", "node").alias("component"))
+                      for members in (small, crowded))
+    rest = stored(_apart(small.union(_block_pairs(stored(crowded, "crowded"))), likely), "apart")
     groups = components(links.union(_linked_within(rest, docs, nodes, shingle_words, similarity)))
 
     named = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -150,7 +152,11 @@ def _sketches(docs: DataFrame, shingle_words: int, trees: int) -> DataFrame:
 
 
 def _members(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Texts that share a tree node with others, as (``path``, ``node``, ``hashes``, ``size``): of small nodes, and of the rest."""
+    """Texts that share a tree node with others, as (``path``, ``node``, ``hashes``, ``size``): of small nodes, and of crowded ones.
+
+    A large node branches on. A child with more than half of its texts is
+    crowded: from there on, branching would add more rows than it saves.
+    """
 
     def shared(rows: DataFrame) -> DataFrame:
         return rows.join(rows.groupBy("path").agg(F.count("*").alias("size")).where("size > 1"), "path")
@@ -160,20 +166,40 @@ def _members(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
             paths = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
             children = branched(paths, _matrix(batch.column(2)).astype(np.uint64)).view(np.int64).reshape(-1)
             own = np.repeat(np.arange(batch.num_rows), BRANCHES)
-            yield pa.RecordBatch.from_arrays([pa.array(children), batch.column(1).take(own), batch.column(2).take(own)],
-                                             names=["path", "node", "hashes"])
+            yield pa.RecordBatch.from_arrays([pa.array(children), *[batch.column(i).take(own) for i in (1, 2, 3)]],
+                                             names=["path", "node", "hashes", "parent"])
 
     start = shared(nodes.select(F.explode("paths").alias("path"), "node")).join(nodes.select("node", "hashes"), "node")
     level = stored(start.select("path", "node", "hashes", "size"), "tree-nodes")
-    small = level.where(F.col("size") <= SMALL_NODE)
+    small, large = level.where(F.col("size") <= SMALL_NODE), level.where(F.col("size") > SMALL_NODE)
+    crowded = level.where("false")
     for _ in range(FIRST_DEPTH, LAST_DEPTH):
-        large = level.where(F.col("size") > SMALL_NODE)
         if large.isEmpty():
             break
-        children = large.select("path", "node", "hashes").mapInArrow(branch, "path long, node long, hashes binary")
-        level = stored(shared(stored(children, "branches")).select("path", "node", "hashes", "size"), "tree-nodes")
-        small = small.union(level.where(F.col("size") <= SMALL_NODE))
-    return small, level.where(F.col("size") > SMALL_NODE)
+        children = large.select("path", "node", "hashes", "size").mapInArrow(branch, "path long, node long, hashes binary, parent long")
+        level = stored(shared(stored(children, "branches")), "tree-nodes")
+        found, alike = level.select("path", "node", "hashes", "size"), 2 * level["size"] > level["parent"]
+        small = small.union(found.where(level["size"] <= SMALL_NODE))
+        crowded = crowded.union(found.where((level["size"] > SMALL_NODE) & alike))
+        large = found.where((level["size"] > SMALL_NODE) & ~alike)
+    return small, crowded.union(large)
+
+
+def _block_pairs(crowded: DataFrame) -> DataFrame:
+    """The members of crowded nodes once for each pair of blocks they are in, with a ``path`` for each pair.
+
+    The texts of a node's largest component are linked already, so their blocks
+    only meet those of the other texts.
+    """
+    main = crowded.groupBy("path", "component").agg(F.count("*").alias("n")).groupBy("path") \
+        .agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("size")).where("size > main.n")
+    linked, inner = F.col("component") == F.col("main.component"), F.ceil(F.col("main.n") / BLOCK)
+    outer, draw = F.ceil((F.col("size") - F.col("main.n")) / BLOCK), F.xxhash64("node")
+    return crowded.join(main, "path").select(
+        "path", "node", "hashes", "component", F.when(linked, F.pmod(draw, inner)).otherwise(inner + F.pmod(draw, outer)).alias("block"),
+        F.explode(F.sequence(F.when(linked, inner).otherwise(F.lit(0).cast("long")), inner + outer - 1)).alias("other")) \
+        .where("block <> other").select(F.xxhash64("path", F.least("block", "other"), F.greatest("block", "other")).alias("path"),
+                                        "node", "hashes", "component")
 
 
 def _matrix(hashes: pa.Array) -> np.ndarray:
@@ -220,8 +246,7 @@ def _apart(members: DataFrame, likely: float) -> DataFrame:
                 found[later] = found[earlier] = True
             yield from table.select(["path", "node"]).filter(pa.array(found)).to_batches()
 
-    return _by_path(members.select("path", "node", "hashes", F.coalesce("component", "node").alias("component"))) \
-        .mapInArrow(compare, "path long, node long")
+    return _by_path(members).mapInArrow(compare, "path long, node long")
 
 
 def _whole_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -307,13 +332,16 @@ def _linked_within(members: DataFrame, docs: DataFrame, nodes: DataFrame, shingl
 def common_sizes(sets: list[np.ndarray]) -> np.ndarray:
     """Number of common elements of every two sets, as products of their incidence rows."""
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    values, column = np.unique(np.concatenate(sets), return_inverse=True)
+    values, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = times[column] > 1
+    values, owner, column = values[times > 1], owner[shared], (np.cumsum(times > 1) - 1)[column[shared]]
     order, width, total = np.argsort(column, kind="stable"), 1 << 14, np.zeros((len(sets), len(sets)))
     bounds = np.searchsorted(column[order], np.arange(0, len(values) + width, width))
     for i, (start, end) in enumerate(zip(bounds[:-1], bounds[1:])):
         part = np.zeros((len(sets), width), np.float32)
         part[owner[order[start:end]], column[order[start:end]] - i * width] = 1
         total += part @ part.T
+    np.fill_diagonal(total, [len(s) for s in sets])
     return total.astype(np.int64)
 
 

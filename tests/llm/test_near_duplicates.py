@@ -53,6 +53,20 @@ def test_groups_equal_all_pairs(spark, size):
     assert [got[i].component_id for i in range(len(texts))] == brute_components(sets)
 
 
+def test_pairs_within_a_crowd_of_filled_in_templates(spark):
+    draw = random.Random(3)
+    form = [f"f{i}" for i in range(60)]
+    texts = []
+    for _ in range(1500):  # forms filled in differently, alike by their common words only; every tenth has a close copy
+        words = form + [f"n{draw.randrange(10**9)}" for _ in range(18)]
+        texts.append(" ".join(words))
+        if len(texts) % 11 == 10:
+            texts.append(" ".join(words[:-5] + [f"n{draw.randrange(10**9)}" for _ in range(5)]))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    got = {r.doc_id: r.component_id for r in near_duplicate_components(table, 2).collect()}
+    assert [got[i] for i in range(len(texts))] == brute_components([word_sets(t, 2) for t in texts])
+
+
 def test_repeated_rows_null_ids_and_no_rows(spark):
     rows = [(5, "a b c"), (5, "a b c"), (3, "a b c"), (None, "a b c"), (None, None), (3, "x y"), (7, "p q r")]
     table = spark.createDataFrame(rows, "doc_id long, text string")
