@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.words import WordHashes, documents, utf8
 
-#: Words that a repeated passage has at least, the largest share of a text that such passages may cover,
-#: and the longest single one allowed.
-LEAST_WORDS, MOST_COVERED, LONGEST_WORDS = 8, 0.5, 200
+#: Words that a repeated passage has at least, and the largest share of a text that such passages may cover.
+LEAST_WORDS, MOST_COVERED = 8, 0.3
+#: The longest single passage allowed, as a share of the text and in words.
+LONGEST_SHARE, LONGEST_WORDS = 0.15, 200
 MIN_DOCUMENT_WORDS = 50
 
 _BLOCK_WORDS = 1 << 18
@@ -148,7 +149,7 @@ def _covered(starts: np.ndarray, lengths: np.ndarray, total: int) -> np.ndarray:
 def passes(measured: Column) -> Column:
     """Whether a text measured by ``repetition`` passes all rules."""
     return ~base_failed(measured) & (measured["covered_words"] <= MOST_COVERED * measured["n_words"]) \
-        & (measured["longest_repeat"] <= LONGEST_WORDS)
+        & (measured["longest_repeat"] <= F.least(F.lit(LONGEST_WORDS), LONGEST_SHARE * measured["n_words"]))
 
 
 def base_failed(measured: Column) -> Column:

@@ -109,13 +109,17 @@ def test_rules_keep_prose_and_reject_repetition(spark):
     draw = random.Random(9)
     prose = " ".join(f"w{draw.randrange(10_000)}" for _ in range(400))
     passage = " ".join(f"p{draw.randrange(10_000)}" for _ in range(250))
+    notices = [" ".join(f"n{draw.randrange(10_000)}" for _ in range(20)) for _ in range(8)]
     rows = [(1, prose), (2, prose[:800] + " buy this now" * 300), (3, None), (4, "too short"),
-            (5, f"{prose} {prose} {passage} {passage}"), (6, f"{prose} {passage} {prose[::-1]} {passage}")]
+            (5, f"{prose} {prose} {passage} {passage}"), (6, f"{prose} {passage} {prose[::-1]} {passage}"),
+            (7, " ".join([prose, *notices, *notices[::-1]])), (8, f"{prose} {notices[0]} {prose[::-1]} {notices[0]}")]
     table = spark.createDataFrame(rows, "doc_id long, text string")
     m = repetition(F.col("text"))
     kept = {r.doc_id: (r.k, r.b) for r in table.select("doc_id", passes(m).alias("k"), base_failed(m).alias("b")).collect()}
     assert kept == {1: (True, False), 2: (False, True), 3: (False, True), 4: (False, True), 5: (False, True),
-                    6: (False, False)}
+                    6: (False, False), 7: (False, False), 8: (True, False)}
+    many = table.where("doc_id = 7").select(m.alias("m")).head().m  # 320 of 720 words in repeats of 20: only their cover is too large
+    assert (many.covered_words, many.n_words, many.longest_repeat) == (320, 720, 20)
     assert table.where("false").select(passes(m)).count() == 0
 
 
