@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from riskloom.models import iforest, segments, split
 from riskloom.models.smote import smote
@@ -90,6 +91,15 @@ def _brute_silhouette(X, L):
     return float(np.mean(s))
 
 
+def test_silhouette_of_several_blocks_collects_no_profiles(spark, monkeypatch):
+    monkeypatch.setattr(segments, "_BLOCK_ROWS", 50)
+    monkeypatch.setattr(type(spark.range(0)), "toPandas", lambda self: pytest.fail("profiles reached the driver"))
+    X, L = np.random.default_rng(8).normal(size=(230, 3)), np.arange(230) % 4
+    pdf = pd.DataFrame(X, columns=["a", "b", "c"]).assign(segment=L)
+    got = segments.silhouette(spark.createDataFrame(pdf), "segment", ("a", "b", "c")).first()
+    assert got.rows == 230 and abs(got.silhouette - _brute_silhouette(X, L)) < 1e-9
+
+
 def test_silhouette_exact(spark):
     rng = np.random.default_rng(2)
     X = np.vstack([rng.normal(0, 1, (40, 3)), rng.normal(5, 1, (30, 3)), rng.normal((0, 8, 0), 1, (1, 3))])
