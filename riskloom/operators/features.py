@@ -108,16 +108,22 @@ def _ordered_card_features(keyed: DataFrame, chunk_seconds: int = DAY_SECONDS) -
     same_sec_before = (Window.partitionBy(*part, "_sec").orderBy("_us", "transaction_id")
                              .rowsBetween(Window.unboundedPreceding, -1))
 
-    # Earlier rows of the same second count too (card order: time, then id).
-    tie_n = F.count(F.lit(1)).over(same_sec_before)
-    tie_amt = F.coalesce(F.sum("amount").over(same_sec_before), F.lit(0.0))
+    # A window's total is the running total up to the row minus the one up to
+    # the window's start. Both only ever grow, so a busy card takes linear
+    # time; decimals make the difference exact. Earlier rows of the same
+    # second count too (card order: time, then id).
+    exact = F.coalesce(F.col("amount").try_cast("decimal(28,6)"), F.lit(0).cast("decimal(28,6)"))
+
+    def running(frame) -> tuple[Column, Column]:
+        return F.count(F.lit(1)).over(frame), F.coalesce(F.sum(exact).over(frame), F.lit(0))
+
+    before = running(by_sec.rangeBetween(Window.unboundedPreceding, -1))
+    ties = running(same_sec_before)
     velocity = []
     for label, secs in VELOCITY_WINDOWS:
-        frame = by_sec.rangeBetween(-secs, -1)
-        n = F.count(F.lit(1)).over(frame) + tie_n
-        amt = F.coalesce(F.sum("amount").over(frame), F.lit(0.0)) + tie_amt
-        velocity += [n.cast("float").alias(f"txn_count_{label}"),
-                     amt.cast("float").alias(f"txn_amount_sum_{label}")]
+        expired = running(by_sec.rangeBetween(Window.unboundedPreceding, -secs - 1))
+        velocity += [(b + t - e).cast("float").alias(f"{kind}_{label}")
+                     for kind, b, t, e in zip(("txn_count", "txn_amount_sum"), before, ties, expired)]
 
     # The row-ordered window comes first: its sort (card, chunk, second, time,
     # id) also serves the range frames and the same-second frame, so the rows
@@ -194,37 +200,49 @@ def _merchant_lookup(rows: DataFrame) -> DataFrame:
 
 
 def running_before(df: DataFrame, keys: list, chunk_seconds: int = DAY_SECONDS) -> DataFrame:
-    """Count, sum and sum of squares of ``amount`` over earlier rows of the same key.
+    """Count, mean and sample spread of ``amount`` over earlier rows of the same key.
 
     "Earlier" is card order (time, then transaction id). Computed without
-    gathering a key in one task: per (key, time chunk) totals give each chunk
-    an offset (a window over the small key-chunk table), and rows add the
-    running totals of their own chunk. Adds _bn, _bs, _bss.
+    gathering a key in one task: per (key, time chunk) figures give each chunk
+    what came before it (a window over the small key-chunk table), and rows
+    merge that with the running figures of their own chunk. Squared deviations
+    are merged around the means, so equal amounts have a spread of exactly 0.
+    Adds _bn, _mean (null without earlier rows) and _std (null with fewer than two).
     """
     t = df.withColumn("_pc", F.floor(F.col("_sec") / chunk_seconds).cast("long"))
-    x = F.col("amount")
-    totals = t.groupBy(*keys, "_pc").agg(F.count(F.lit(1)).alias("_tn"), F.sum(x).alias("_ts"),
-                                         F.sum(x * x).alias("_tss"))
-    before = Window.partitionBy(*keys).orderBy("_pc").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, "_pc", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_o{c[2:]}")
-                                            for c in ("_tn", "_ts", "_tss")])
+    exact = F.col("amount").try_cast("decimal(28,6)")
+    n, zero = F.count(F.lit(1)), F.lit(0.0)
+    figures = {"n": n, "s": F.sum(exact), "m2": F.var_pop("amount") * n, "lo": F.min("amount"), "hi": F.max("amount")}
+
+    chunks = t.groupBy(*keys, "_pc").agg(*[c.alias(f"_{name}") for name, c in figures.items()])
+    in_order = Window.partitionBy(*keys).orderBy("_pc")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    # Chunk means are taken relative to the first one, which keeps the squares small.
+    start = F.first(F.col("_s") / F.col("_n")).over(in_order).cast("double")
+    chunks = chunks.withColumn("_d", (F.col("_s") / F.col("_n")).cast("double") - start)
+    n1, d1 = F.sum("_n").over(before), F.sum(F.col("_n") * F.col("_d")).over(before)
+    squares = F.sum(F.col("_m2") + F.col("_n") * F.col("_d") * F.col("_d")).over(before)
+    offsets = chunks.select(*keys, "_pc", n1.alias("_n1"), F.sum("_s").over(before).alias("_s1"),
+                            F.greatest(zero, squares - d1 * d1 / n1).alias("_m1"),
+                            F.min("_lo").over(before).alias("_lo1"), F.max("_hi").over(before).alias("_hi1"))
+
     within = (Window.partitionBy(*keys, "_pc").orderBy("_sec", "_us", "transaction_id")
                     .rowsBetween(Window.unboundedPreceding, -1))
-    ran = t.select("*", F.count(F.lit(1)).over(within).alias("_wn"),
-                   F.coalesce(F.sum(x).over(within), F.lit(0.0)).alias("_ws"),
-                   F.coalesce(F.sum(x * x).over(within), F.lit(0.0)).alias("_wss"))
+    own = {"n": n.over(within), "s": F.sum(exact).over(within), "m2": F.var_pop("amount").over(within) * n.over(within),
+           "lo": F.min("amount").over(within), "hi": F.max("amount").over(within)}
+    ran = t.select("*", *[c.alias(f"_{name}2") for name, c in own.items()])
     cond = [ran[k].eqNullSafe(offsets[k]) for k in keys] + [ran["_pc"] == offsets["_pc"]]
-    joined = ran.join(offsets, cond, "left").select(ran["*"], "_on", "_os", "_oss")
-    return (joined.withColumn("_bn", F.col("_wn") + F.coalesce("_on", F.lit(0)))
-                  .withColumn("_bs", F.col("_ws") + F.coalesce("_os", F.lit(0.0)))
-                  .withColumn("_bss", F.col("_wss") + F.coalesce("_oss", F.lit(0.0)))
-                  .drop("_pc", "_wn", "_ws", "_wss", "_on", "_os", "_oss"))
+    joined = ran.join(offsets, cond, "left").select(ran["*"], "_n1", "_s1", "_m1", "_lo1", "_hi1")
 
-
-def _mean_std(n, s, ss):
-    mean = F.when(n > 0, s / n)
-    var = F.when(n > 1, F.greatest(F.lit(0.0), (ss - s * s / n) / (n - 1)))
-    return mean, F.sqrt(var)
+    n1, n2 = F.coalesce("_n1", F.lit(0)), F.col("_n2")
+    total = (F.coalesce("_s1", F.lit(0)) + F.coalesce("_s2", F.lit(0))).cast("double")
+    gap = F.when((n1 > 0) & (n2 > 0), F.col("_s1").cast("double") / n1 - F.col("_s2").cast("double") / n2).otherwise(zero)
+    m2 = F.coalesce("_m1", zero) + F.coalesce("_m22", zero) + gap * gap * n1 * n2 / F.greatest(n1 + n2, F.lit(1))
+    equal = F.least("_lo1", "_lo2") == F.greatest("_hi1", "_hi2")
+    return (joined.withColumn("_bn", n1 + n2)
+                  .withColumn("_mean", F.when(n1 + n2 > 0, total / (n1 + n2)))
+                  .withColumn("_std", F.when(n1 + n2 > 1, F.when(equal, zero).otherwise(F.sqrt(m2 / (n1 + n2 - 1)))))
+                  .drop("_pc", *[f"_{name}2" for name in own], "_n1", "_s1", "_m1", "_lo1", "_hi1"))
 
 
 def _zscore(amount, mean, std) -> "F.Column":
@@ -306,20 +324,18 @@ def _point_in_time_features(clean: DataFrame, chunk_seconds: int) -> DataFrame:
         F.lit(None).cast("double").alias("_prev_lon"), F.lit(False).alias("_has_prev"))
     rows = ordered.unionByName(lone)
 
-    card = running_before(rows, ["customer_id"], chunk_seconds)
-    cmean, cstd = _mean_std(F.col("_bn"), F.col("_bs"), F.col("_bss"))
-    card = (card.withColumn("cust_mean_amount", F.when(F.col("customer_id").isNotNull(), cmean))
-                .withColumn("cust_std_amount", F.coalesce(F.when(F.col("customer_id").isNotNull(), cstd), F.lit(1.0)))
-                .drop("_bn", "_bs", "_bss"))
+    def known(df: DataFrame, key: str, mean: str, std: str) -> DataFrame:
+        has_key = F.col(key).isNotNull()
+        return (df.withColumn(mean, F.when(has_key, F.col("_mean")))
+                  .withColumn(std, F.coalesce(F.when(has_key, F.col("_std")), F.lit(1.0)))
+                  .drop("_bn", "_mean", "_std"))
+
+    card = known(running_before(rows, ["customer_id"], chunk_seconds), "customer_id", "cust_mean_amount", "cust_std_amount")
     pair = running_before(card, ["customer_id", "merchant_id"], chunk_seconds)
     pair = (pair.withColumn("cust_merch_freq", F.when(F.col("customer_id").isNotNull()
                                                       & F.col("merchant_id").isNotNull(), F.col("_bn") + 1))
-                .drop("_bn", "_bs", "_bss"))
-    merch = running_before(pair, ["merchant_id"], chunk_seconds)
-    mmean, mstd = _mean_std(F.col("_bn"), F.col("_bs"), F.col("_bss"))
-    out = (merch.withColumn("merch_mean", F.when(F.col("merchant_id").isNotNull(), mmean))
-                .withColumn("merch_std", F.coalesce(F.when(F.col("merchant_id").isNotNull(), mstd), F.lit(1.0)))
-                .drop("_bn", "_bs", "_bss"))
+                .drop("_bn", "_mean", "_std"))
+    out = known(running_before(pair, ["merchant_id"], chunk_seconds), "merchant_id", "merch_mean", "merch_std")
     amount, mean = F.col("amount"), F.col("cust_mean_amount")
     out = out.select(
         "*",

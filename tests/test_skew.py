@@ -6,6 +6,7 @@ short window chunks.
 """
 
 import os
+import time
 import tempfile
 
 import duckdb
@@ -14,6 +15,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.operators.current import clean_transactions
 from riskloom.operators.features import build_features
@@ -88,3 +90,29 @@ def test_point_in_time_statistics_brute_force(spark, skewed_folder, chunk):
             mp = seen_merch.setdefault(r.merchant_id, [])
             assert (not mp and pd.isna(r.merch_mean)) or (mp and abs(r.merch_mean - np.mean(mp)) < 1e-6)
             mp.append(r.amount)
+
+
+def _one_card(spark, rows, seconds, amounts):
+    """Made-up transactions of one card at one merchant, one every ``seconds``."""
+    amount = F.element_at(F.array(*[F.lit(float(a)) for a in amounts]), (F.least(F.col("id"), F.lit(len(amounts) - 1)) + 1).cast("int"))
+    return spark.range(rows).select(
+        F.format_string("TXN_%09d", "id").alias("transaction_id"), F.lit("CUST_A").alias("customer_id"), F.lit("MERCH_A").alias("merchant_id"),
+        amount.alias("amount"), F.timestamp_seconds(1704067200 + F.col("id") * seconds).alias("transaction_time"),
+        F.lit("grocery").alias("merchant_category"), F.lit(1.0).alias("latitude"), F.lit(1.0).alias("longitude"), F.lit(0).alias("is_fraud"))
+
+
+def test_velocity_of_a_card_with_100000_rows_in_a_day(spark):
+    start = time.monotonic()
+    got = build_features(_one_card(spark, 100_000, 0.8, [2.5])).select(
+        F.max("txn_count_1h").alias("n1"), F.max("txn_amount_sum_1h").alias("s1"), F.max("txn_count_24h").alias("n24")).first()
+    # Whole seconds count: an hour back from a row hold 3,600 / 0.8 earlier rows, and up to one more.
+    assert 4500 <= got.n1 <= 4502 and got.s1 == 2.5 * got.n1 and got.n24 == 99_999
+    assert time.monotonic() - start < 60
+
+
+def test_equal_earlier_amounts_have_no_spread(spark):
+    for chunk in (86400, 3600):
+        clean = _one_card(spark, 6, 1800, [10.10, 10.10, 10.10, 500.0, 0.3, 0.1])
+        got = {r.transaction_id[-1]: r for r in build_features(clean, point_in_time=True, chunk_seconds=chunk).collect()}
+        assert got["3"].amount_zscore == 0.0 and got["3"].cust_std_amount == 0.0 and got["3"].merch_std == 0.0
+        assert got["5"].cust_std_amount == pytest.approx(np.std([10.1, 10.1, 10.1, 500, 0.3], ddof=1))
