@@ -53,7 +53,10 @@ _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"
 
 
 def parse_body(body: Column) -> Column:
-    """Body text to a variant; null when it is not one valid JSON value, or when text follows that value."""
+    """Body text to a variant; null when it is not one valid JSON value, or when text follows that value.
+
+    Of a repeated key the last value counts, if the session allows such keys (see ``validate``).
+    """
     marked = F.regexp_replace(body, _NAN_TOKEN, f'$1"{_NAN_MARK}"')
     parsed = F.try_parse_json(F.concat(F.lit("["), marked, F.lit(f',"{_END_MARK}"]')))
     return F.when(F.try_variant_get(parsed, "$[1]", "string") == _END_MARK, F.try_variant_get(parsed, "$[0]", "variant"))
@@ -114,8 +117,10 @@ def validate(requests: DataFrame) -> DataFrame:
 
     Checks in order, the first failure is the reason: malformed,
     missing_transaction_id, missing_customer_id, missing_amount, bad_amount,
-    bad_field. Unknown fields are ignored.
+    bad_field. Unknown fields are ignored, and of a repeated key the last value
+    counts; the session's setting for such keys is turned on for that.
     """
+    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Parse once per row, then split the fields out.
     parsed = requests.select("*", parse_body(F.col("body")).alias("_v"))
     df = parsed.select("*", F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False)).alias("_obj"),
@@ -170,7 +175,11 @@ def rows_where_valid(validated: DataFrame, valid: bool = True) -> DataFrame:
 
 def quarantine(requests: DataFrame) -> DataFrame:
     """Rejected requests with their reason, body kept for inspection."""
-    return (rows_where_valid(validate(requests), valid=False)
+    return rejected(validate(requests))
+
+
+def rejected(validated: DataFrame) -> DataFrame:
+    return (rows_where_valid(validated, valid=False)
             .select("arrival_id", "received_at", "body", "transaction_id", "reason"))
 
 
@@ -182,8 +191,11 @@ def quarantine_summary(requests: DataFrame) -> DataFrame:
              .withColumn("rejected_pct", F.col("rejected") * 100.0 / F.lit(max(total, 1))))
 
 
-def with_defaults(validated: DataFrame) -> DataFrame:
-    """Valid requests as typed rows; absent, null or oversized integer fields take their defaults."""
+def with_defaults(validated: DataFrame, keep: tuple = ()) -> DataFrame:
+    """Valid requests as typed rows; absent, null or oversized integer fields take their defaults.
+
+    ``keep`` names further columns of the requests to carry along.
+    """
     cols = [F.col("arrival_id"), F.col("transaction_id"), F.col("_s_customer_id").alias("customer_id")]
     for name in ("merchant_id", "merchant_category"):
         f = _Field(name)
@@ -194,7 +206,7 @@ def with_defaults(validated: DataFrame) -> DataFrame:
         default = FIELD_DEFAULTS.get(name, 0)
         typ = "int" if name in INT_FEATURES else "double"
         cols.append(F.when(f.absent_or_null, F.lit(default).cast(typ)).otherwise(F.coalesce(f.number.try_cast(typ), F.lit(default).cast(typ))).alias(name))
-    return rows_where_valid(validated).select(*cols)
+    return rows_where_valid(validated).select(*keep, *cols)
 
 
 def request_defaults(requests: DataFrame) -> DataFrame:
@@ -239,8 +251,3 @@ def score_validated(validated: DataFrame) -> DataFrame:
     """Decisions from ``validate``'s output: first valid arrival per transaction_id."""
     rows = first_arrivals(with_defaults(validated))
     return score_rows(scrubbed(rows)).select(*DECISION_OUTPUT)
-
-
-def score_request_batch(requests: DataFrame) -> DataFrame:
-    """Decisions for every valid request of a batch, not yet de-duplicated."""
-    return score_rows(scrubbed(with_defaults(validate(requests)))).select(*DECISION_OUTPUT)

@@ -2,23 +2,26 @@
 
 Fitted artefacts (booster, forest, k-means, scalers, metrics) are written
 under the shared folder; within one session a fitted model is reused by
-every job that needs it.
+every job that needs it. The classifier and the forest are also kept under a
+stable path per data folder, from which scoring jobs of any session load them.
 """
 
 from __future__ import annotations
 
 import math
 import threading
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.models import booster, iforest, profiles, segments, split
+from riskloom.models.saved import ScoringModels, latest_model, save_version
 from riskloom.models.smote import smote
 from riskloom.operators import evaluation
 from riskloom.plans.materialize import feature_table, write_and_read
 from riskloom.plans.transactions import feature_vectors
-from riskloom.session import scratch_path
+from riskloom.session import scratch_path, shared_dir
 
 _LOCK = threading.Lock()
 _KEY_LOCKS: dict = {}
@@ -40,6 +43,22 @@ def _memo(spark: SparkSession, base: str, name: str, build):
         return _FITTED[key]
 
 
+def model_folder(spark: SparkSession, base: str, kind: str) -> str:
+    """Where the versions of a model trained on the data folder ``base`` are kept."""
+    return f"{shared_dir(spark)}/riskloom/models/{sha256(base.rstrip('/').encode()).hexdigest()[:16]}/{kind}"
+
+
+def saved_models(spark: SparkSession, base: str) -> ScoringModels:
+    """The newest saved classifier and forest; each is trained first only if none is saved."""
+    paths = []
+    for kind, fit in (("classifier", fitted_booster), ("forest", fitted_forest)):
+        folder = model_folder(spark, base, kind)
+        if latest_model(spark, folder) is None:
+            fit(spark, base)
+        paths.append(latest_model(spark, folder))
+    return ScoringModels.load(spark, *paths)
+
+
 def split_table(spark: SparkSession, base: str) -> DataFrame:
     """Labelled feature vectors with their 'train' / 'test' split, written once."""
     def build():
@@ -84,7 +103,7 @@ def _boosters(spark: SparkSession, base: str) -> tuple[list, DataFrame]:
         folds = write_and_read(split.assign_folds(_part(spark, base, "train"), FOLDS), scratch_path(spark, "folds"))
         parts = [folds.where(F.col("fold") != f) for f in range(FOLDS)] + [folds]
         models = booster.fit_boosters(parts)
-        models[-1].save(spark, scratch_path(spark, "booster"))
+        save_version(spark, model_folder(spark, base, "classifier"), lambda path: models[-1].save(spark, path))
         return models, folds
     return _memo(spark, base, "boosters", build)
 
@@ -140,7 +159,7 @@ def fitted_forest(spark: SparkSession, base: str) -> dict:
         train_scores = iforest.score_forest(model, _part(spark, base, "train"))
         s = -F.col("raw_score")
         lo, hi = train_scores.agg(F.min(s), F.max(s)).first()
-        iforest.save_forest(model, scratch_path(spark, "forest"), [lo, hi])
+        save_version(spark, model_folder(spark, base, "forest"), lambda path: iforest.save_forest(model, path, [lo, hi]))
         model["train_range"] = [lo, hi]
         return model
     return _memo(spark, base, "forest", build)
@@ -280,15 +299,9 @@ def segment_summary(spark: SparkSession, base: str) -> DataFrame:
 # ---- scoring with the trained models and the whole training run ---------------
 
 def batch_scoring(spark: SparkSession, base: str) -> DataFrame:
-    """Every current transaction scored with the trained booster, the forest
+    """Every current transaction scored with the saved booster, the forest
     (clipped anomaly scale) and the business rules into the decision fields."""
-    from riskloom.operators.rules import score_rows
-    ft = feature_table(spark, base)
-    vec = feature_vectors(ft, *[c for c in ft.columns if c not in ("transaction_id", "is_fraud")])
-    a = iforest.clip_scores(iforest.score_forest(fitted_forest(spark, base), vec)).select(
-        "transaction_id", "anomaly_a")
-    rows = vec.withColumn("probability", fitted_booster(spark, base).probability("features")).join(a, "transaction_id")
-    scored = score_rows(rows, F.col("probability"), F.col("anomaly_a"))
+    scored = saved_models(spark, base).score(feature_table(spark, base))
     stamp = F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
     return scored.select("transaction_id", "risk_score", "decision", "xgb_probability", "anomaly_score",
                          "rule_flags", stamp.alias("timestamp"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import requests as rq
 from riskloom.plans.materialize import write_and_read
+from riskloom.plans.models import saved_models
 from riskloom.session import scratch_path, table_path
 from riskloom.sources.tables import read_requests
 
@@ -17,9 +18,7 @@ def _requests(spark, base) -> DataFrame:
 def validate_requests(spark: SparkSession, base: str) -> DataFrame:
     """Validity and reason per request; rejected requests are written to a quarantine table."""
     validated = rq.validate(_requests(spark, base))
-    (rq.rows_where_valid(validated, valid=False)
-       .select("arrival_id", "received_at", "body", "transaction_id", "reason")
-       .write.mode("overwrite").parquet(scratch_path(spark, "quarantine")))
+    rq.rejected(validated).write.parquet(scratch_path(spark, "quarantine"))
     return write_and_read(validated.select("arrival_id", "transaction_id", "valid", "reason"),
                           scratch_path(spark, "validation"))
 
@@ -38,12 +37,23 @@ def request_scoring(spark: SparkSession, base: str) -> DataFrame:
     # Validation is recomputed for the two outputs: cheaper than caching the
     # wide parsed-field table.
     validated = rq.validate(_requests(spark, base))
-    (rq.rows_where_valid(validated, valid=False)
-       .select("arrival_id", "received_at", "body", "transaction_id", "reason")
-       .write.mode("overwrite").parquet(scratch_path(spark, "quarantine")))
+    rq.rejected(validated).write.parquet(scratch_path(spark, "quarantine"))
     return write_and_read(rq.score_validated(validated), scratch_path(spark, "request_decisions"))
 
 
+def model_request_scoring(spark: SparkSession, base: str) -> DataFrame:
+    """Decisions for valid requests from the saved classifier and forest plus the rules.
+
+    Models are loaded from their saved form, and trained first only if none is
+    saved. Rejected requests go to a quarantine table with their reason.
+    """
+    validated = rq.validate(_requests(spark, base))
+    rq.rejected(validated).write.parquet(scratch_path(spark, "quarantine"))
+    rows = rq.scrubbed(rq.first_arrivals(rq.with_defaults(validated)))
+    return write_and_read(saved_models(spark, base).score(rows).select(*rq.DECISION_OUTPUT),
+                          scratch_path(spark, "model_decisions"))
+
+
 def quarantine_summary(spark: SparkSession, base: str) -> DataFrame:
     """Rejected scoring requests per reason, with their share of all requests."""
     return rq.quarantine_summary(_requests(spark, base))

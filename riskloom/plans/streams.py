@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.plans.models import _memo
+from riskloom.plans.models import _memo, saved_models
 from riskloom.session import scratch_path
 from riskloom.streaming import ingest, requests as srq
 
@@ -27,6 +27,13 @@ def stream_request_scoring(spark: SparkSession, base: str) -> DataFrame:
     return srq.decisions(spark, _scored_requests(spark, base))
 
 
+def stream_model_scoring(spark: SparkSession, base: str) -> DataFrame:
+    """The request stream scored with the saved trained models, as ``model_request_scoring`` does for a table."""
+    out = scratch_path(spark, "model_stream")
+    srq.run_model_scoring(spark, _source(base, "risk_requests"), out, f"{out}/_checkpoint", saved_models(spark, base))
+    return spark.read.parquet(f"{out}/decisions")
+
+
 def stream_decision_counters(spark: SparkSession, base: str) -> DataFrame:
     return srq.counters(spark, _scored_requests(spark, base))
 

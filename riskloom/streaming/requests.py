@@ -1,10 +1,10 @@
 """Streaming request scoring with live counters and a live feed.
 
-Requests are read as a stream of Parquet files (fixed schema). Each
-micro-batch is validated; rejects go to a quarantine table with their
-reason. Valid requests keep their first arrival per transaction_id, both
-within the batch and against every earlier batch, are scored with the rules
-and the stand-in model, and are appended to the decisions table. The running
+Requests are read as a stream of Parquet files (fixed schema) and validated;
+rejects go to a quarantine table with their reason. Of valid requests, keyed
+state lets only the first arrival per transaction_id through, however much
+later a retry comes. They are scored with the rules and the stand-in model or
+saved models, and are appended to the decisions table. The running
 decision counters and the latest-50 feed (with a latest-100 score history)
 are advanced from the previous epoch's tables. All outputs are keyed by
 epoch, and progress is checkpointed, so a stop and restart neither loses nor
@@ -16,15 +16,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskloom.models.saved import ScoringModels
 from riskloom.operators import requests as rq
 from riskloom.operators.rules import score_rows
 from riskloom.schemas import REQUEST_SCHEMA
+from riskloom.streaming.first_arrivals import first_arrivals
 from riskloom.streaming.sinks import read_before, read_latest, write_epoch
 
 COUNTER_COLUMNS = ("total", "allow_count", "review_count", "block_count")
 FEED_SIZE = 50
-# Largest micro-batch of request ids that is broadcast for the retry check.
-MAX_BROADCAST_IDS = 2_000_000
 HISTORY_SIZE = 100
 
 
@@ -42,26 +42,14 @@ def _latest(df: DataFrame, n: int) -> DataFrame:
     return top.withColumn("feed_rank", F.row_number().over(Window.orderBy(F.col("arrival_id").desc())))
 
 
-def process_batch(batch: DataFrame, epoch_id: int, out: str) -> None:
-    spark = batch.sparkSession
-    validated = rq.validate(batch).persist()
-    write_epoch(rq.rows_where_valid(validated, valid=False).select("arrival_id", "received_at", "body", "transaction_id",
-                                                        "reason"), f"{out}/quarantine", epoch_id)
-    batch_firsts = rq.first_arrivals(rq.with_defaults(validated)).persist()
-    firsts = batch_firsts
-    prior = read_before(spark, f"{out}/decisions", epoch_id)
-    if prior is not None:
-        # Ids of this batch already decided earlier: the decision log (large,
-        # growing) is scanned once against the batch's ids (small, broadcast
-        # when proven small), so the log itself is never shuffled.
-        ids = firsts.select("transaction_id")
-        small = ids.count() <= MAX_BROADCAST_IDS
-        seen = prior.select("transaction_id").join(F.broadcast(ids) if small else ids, "transaction_id", "left_semi")
-        firsts = firsts.join(seen, "transaction_id", "left_anti")
-    times = validated.select("arrival_id", "received_at")
-    decided = (score_rows(rq.scrubbed(firsts)).select(*rq.DECISION_OUTPUT)
-               .join(times, "arrival_id"))
-    decided = decided.persist()
+def new_requests(requests: DataFrame) -> DataFrame:
+    """Each valid transaction's first arrival on the stream, with its 22 features; retries never return."""
+    return first_arrivals(rq.scrubbed(rq.with_defaults(rq.validate(requests), keep=("received_at",))))
+
+
+def process_batch(firsts: DataFrame, epoch_id: int, out: str) -> None:
+    spark = firsts.sparkSession
+    decided = score_rows(firsts).select(*rq.DECISION_OUTPUT, "received_at").persist()
     write_epoch(decided, f"{out}/decisions", epoch_id)
 
     counts = decided.agg(F.count(F.lit(1)).alias("total"),
@@ -83,20 +71,40 @@ def process_batch(batch: DataFrame, epoch_id: int, out: str) -> None:
             pool = pool.unionByName(kept.select(*cols))
         write_epoch(_latest(pool, size).select("feed_rank", *cols), f"{out}/{name}", epoch_id)
     decided.unpersist()
-    batch_firsts.unpersist()
-    validated.unpersist()
+
+
+def _run(*writers) -> None:
+    """Start streams side by side and wait until each has processed what is available now."""
+    queries = [writer.trigger(availableNow=True).start() for writer in writers]
+    for query in queries:
+        query.awaitTermination()
+
+
+def _quarantine(requests: DataFrame, out: str, checkpoint: str):
+    return (rq.quarantine(requests).writeStream.format("parquet")
+            .option("path", f"{out}/quarantine").option("checkpointLocation", f"{checkpoint}/quarantine"))
 
 
 def run_request_scoring(spark: SparkSession, source: str, out: str, checkpoint: str,
-                        files_per_batch: int | None = None):
+                        files_per_batch: int | None = None) -> None:
     """Process all available requests (availableNow) and stop; rerun to continue."""
-    q = (request_stream(spark, source, files_per_batch).writeStream
-         .foreachBatch(lambda df, eid: process_batch(df, eid, out))
-         .option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True)
-         .start())
-    q.awaitTermination()
-    return q
+    requests = request_stream(spark, source, files_per_batch)
+    _run(_quarantine(requests, out, checkpoint),
+         new_requests(requests).writeStream.foreachBatch(lambda df, eid: process_batch(df, eid, out))
+         .option("checkpointLocation", f"{checkpoint}/decisions"))
+
+
+def run_model_scoring(spark: SparkSession, source: str, out: str, checkpoint: str, models: ScoringModels,
+                      files_per_batch: int | None = None) -> None:
+    """Like ``run_request_scoring``, but with saved models, which are fixed for this run.
+
+    Decisions are appended by a file sink that commits each batch once, so
+    earlier ones keep their scores whatever models a later run brings.
+    """
+    requests = request_stream(spark, source, files_per_batch)
+    _run(_quarantine(requests, out, checkpoint),
+         models.score(new_requests(requests)).select(*rq.DECISION_OUTPUT).writeStream.format("parquet")
+         .option("path", f"{out}/decisions").option("checkpointLocation", f"{checkpoint}/decisions"))
 
 
 def decisions(spark: SparkSession, out: str) -> DataFrame:

@@ -43,3 +43,10 @@ def test_defaults(spark):
     assert rows["T2"].amount == 12.5 and rows["T2"].amount_zscore != rows["T2"].amount_zscore
     scrubbed = rq.scrub_vectors(rq.request_defaults(_requests(spark))).collect()
     assert all(all(v == v for v in r.features) for r in scrubbed)
+
+
+def test_of_a_repeated_key_the_last_value_counts(spark):
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    body = '{"transaction_id": "T1", "customer_id": "C1", "amount": 1, "x": {"a": 1, "a": 2}, "amount": 7}'
+    requests = spark.createDataFrame([(1, dt.datetime(2024, 1, 1), body)], "arrival_id long, received_at timestamp, body string")
+    assert [(r.transaction_id, r.amount) for r in rq.request_defaults(requests).collect()] == [("T1", 7.0)]
