@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.models import booster, iforest, profiles, segments, split
+from riskloom.models.backtest import walk_forward
 from riskloom.models.saved import ScoringModels, latest_model, save_version
 from riskloom.models.smote import smote
 from riskloom.operators import evaluation
@@ -151,6 +152,15 @@ def cv_scores(spark: SparkSession, base: str) -> DataFrame:
     return spark.createDataFrame(out, "metric string, mean double, std double, folds int")
 
 
+def walk_forward_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """How the classifier would have done in use: trained on the past, tested on each following sixth of the time."""
+    from riskloom.plans.transactions import point_in_time_features
+    rows = _memo(spark, base, "past_vectors", lambda: write_and_read(
+        feature_vectors(point_in_time_features(spark, base), "transaction_time").where(F.col("is_fraud").isNotNull()),
+        scratch_path(spark, "past_vectors")))
+    return walk_forward(rows)
+
+
 # ---- isolation forest -------------------------------------------------------
 
 def fitted_forest(spark: SparkSession, base: str) -> dict:
