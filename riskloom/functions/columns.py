@@ -30,11 +30,21 @@ def parse_amount(text) -> Column:
     number (null, empty, ``NaN``, ``12,50``, ``1 200.00``, words) becomes 0.
     Digits are kept as written.
     """
-    t = F.regexp_replace(_col(text).cast("string"), r"^\s+|\s+$", "")
+    t = trimmed(text)
     return (F.when(t.rlike(_DECIMAL_TEXT), t.cast("double"))
             .otherwise(F.lit(0.0)))
 
 
+def trimmed(text) -> Column:
+    """Text without white space at its ends."""
+    return F.regexp_replace(_col(text).cast("string"), r"^\s+|\s+$", "")
+
+
+def is_amount(text) -> Column:
+    """Whether ``parse_amount`` can read the text; false for null."""
+    return F.coalesce(trimmed(text).rlike(_DECIMAL_TEXT), F.lit(False))
+
+
 def epoch_second(ts) -> Column:
     """Whole epoch seconds (floor) of a timestamp, exact integer arithmetic."""
     us = F.unix_micros(_col(ts))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from riskloom.plans import (decisions, decisions_sql, models, models_sql, requests, requests_sql, streams,
+from riskloom.plans import (decisions, decisions_sql, investigations, investigations_sql, models, models_sql, requests, requests_sql, streams,
                             transactions, transactions_sql)
 from tests.compare import assert_same, duck
 
@@ -56,6 +56,13 @@ CASES = [
     (streams, requests_sql, "stream_request_scoring"),
     (streams, requests_sql, "stream_decision_counters"),
     (streams, requests_sql, "stream_latest_feed"),
+    (investigations, investigations_sql, "compromised_merchants"),
+    (investigations, investigations_sql, "fraud_episodes"),
+    (investigations, investigations_sql, "feature_drift"),
+    (investigations, investigations_sql, "fraud_loss_report"),
+    (investigations, investigations_sql, "review_queue"),
+    (investigations, investigations_sql, "rule_impact"),
+    (investigations, investigations_sql, "landing_quality"),
     (models, models_sql, "customer_profiles"),
     (models, models_sql, "standardize"),
 ]
