@@ -176,9 +176,9 @@ def metrics_record(labelled: DataFrame, score: str = "xgb_probability", label: s
          .alias("confusion_matrix"))
 
 
-def threshold_sweep(scored: DataFrame, score: str = "risk_score", label: str = "is_fraud",
-                    thresholds=SWEEP_THRESHOLDS) -> DataFrame:
-    """Precision, recall, F1 of ``score >= t`` for each threshold.
+def threshold_counts(scored: DataFrame, score: str = "risk_score", label: str = "is_fraud",
+                     thresholds=SWEEP_THRESHOLDS) -> DataFrame:
+    """tp, fp, fn, tn, precision, recall and F1 of ``score >= t`` for each threshold.
 
     Rows are first reduced to one per (score, class) with partial
     aggregation; each of those few rows then counts towards every threshold
@@ -190,7 +190,7 @@ def threshold_sweep(scored: DataFrame, score: str = "risk_score", label: str = "
     per = (scored.where(F.col(label).isNotNull())
                  .groupBy(F.col(score).alias("_s"), y.alias("_y"))
                  .agg(F.count(F.lit(1)).alias("_n"))).persist()
-    positives = per.agg(F.coalesce(F.sum(F.when(F.col("_y"), F.col("_n"))), F.lit(0))).first()[0]
+    positives, negatives = per.agg(*[F.coalesce(F.sum(F.when(c, F.col("_n"))), F.lit(0)) for c in (F.col("_y"), ~F.col("_y"))]).first()
     reached = F.filter(F.array(*[F.lit(t) for t in thresholds]), lambda t: t <= F.col("_s"))
     hits = (per.select(F.explode(reached).alias("threshold"), "_y", "_n")
                .groupBy("threshold")
@@ -199,12 +199,18 @@ def threshold_sweep(scored: DataFrame, score: str = "risk_score", label: str = "
     # The threshold list is a short literal: every threshold gets a row, zero hits included.
     grid = spark.createDataFrame([(int(t),) for t in thresholds], "threshold int")
     counts = grid.join(hits, "threshold", "left").select(
-        "threshold", F.coalesce("tp", F.lit(0)).alias("tp"), F.coalesce("fp", F.lit(0)).alias("fp"))
-    p, r, _ = _prf(F.col("tp"), F.col("fp"), F.lit(positives) - F.col("tp"))
-    pr = counts.select("threshold", p.alias("precision"), r.alias("recall"))
+        "threshold", F.coalesce("tp", F.lit(0)).alias("tp"), F.coalesce("fp", F.lit(0)).alias("fp")) \
+        .withColumns({"fn": F.lit(positives) - F.col("tp"), "tn": F.lit(negatives) - F.col("fp")})
+    p, r, _ = _prf(F.col("tp"), F.col("fp"), F.col("fn"))
     f1 = F.coalesce(F.try_divide(2 * F.col("precision") * F.col("recall"),
                                  F.col("precision") + F.col("recall")), F.lit(0.0)).cast("double")
-    return pr.select("threshold", "precision", "recall", f1.alias("f1"))
+    return counts.withColumns({"precision": p, "recall": r}).withColumn("f1", f1)
+
+
+def threshold_sweep(scored: DataFrame, score: str = "risk_score", label: str = "is_fraud",
+                    thresholds=SWEEP_THRESHOLDS) -> DataFrame:
+    """Precision, recall, F1 of ``score >= t`` for each threshold."""
+    return threshold_counts(scored, score, label, thresholds).select("threshold", "precision", "recall", "f1")
 
 
 def best_threshold(sweep: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from riskloom.models.backtest import walk_forward
 from riskloom.models.saved import ScoringModels, latest_model, save_version
 from riskloom.models.smote import smote
 from riskloom.operators import evaluation
-from riskloom.plans.materialize import feature_table, write_and_read
+from riskloom.plans.materialize import decisions_table, feature_table, write_and_read
 from riskloom.plans.transactions import feature_vectors
 from riskloom.session import scratch_path, shared_dir
 
@@ -203,6 +203,19 @@ def anomaly_model_training(spark: SparkSession, base: str) -> DataFrame:
     return out.select("transaction_id", F.col("anomaly_b").alias("anomaly_score"), "is_anomaly")
 
 
+def forest_evaluation(spark: SparkSession, base: str) -> DataFrame:
+    """How well the forest, trained without labels, separates fraud from legitimate held-out transactions.
+
+    The score distribution per class is written as a table of 80 bins.
+    """
+    labels = _part(spark, base, "test").select("transaction_id", F.col("is_fraud").alias("label"))
+    scored = anomaly_model_training(spark, base).join(labels, "transaction_id").cache()
+    write_and_read(evaluation.score_histogram(scored), scratch_path(spark, "forest_histogram"))
+    size = scored.agg(F.count("*").alias("test_rows"), F.count(F.when(F.col("label") == 1, 1)).alias("test_frauds"))
+    # Both sides are one row.
+    return evaluation.metrics_record(scored, "anomaly_score").select("roc_auc", "pr_auc").join(F.broadcast(size))
+
+
 # ---- segmentation --------------------------------------------------------------
 
 def customer_profiles(spark: SparkSession, base: str) -> DataFrame:
@@ -265,6 +278,18 @@ def kmeans_k_sweep(spark: SparkSession, base: str) -> DataFrame:
     return segments.k_sweep(standardize(spark, base))
 
 
+def auto_k_segmentation(spark: SparkSession, base: str) -> DataFrame:
+    """Every card's segment under the number of segments with the best silhouette; the model and its scaler are saved."""
+    sweep = _memo(spark, base, "k_sweep", lambda: write_and_read(kmeans_k_sweep(spark, base), scratch_path(spark, "k_sweep")))
+    best = sweep.where("is_best = 1").first()
+    k = best["k"] if best else 2
+    model, path = segments.fit_kmeans(standardize(spark, base), k), scratch_path(spark, "kmeans_auto")
+    model.write().save(f"{path}/model")
+    _save_scaler(spark, _profile_scaler(spark, base), f"{path}/scaler")
+    return segments.kmeans_segments(standardize(spark, base), model=model) \
+        .select("customer_id", F.lit(k).alias("k"), "segment", "segment_label")
+
+
 def pca_2d(spark: SparkSession, base: str) -> DataFrame:
     return segments.pca_2d(standardize(spark, base))
 
@@ -317,6 +342,29 @@ def batch_scoring(spark: SparkSession, base: str) -> DataFrame:
                          "rule_flags", stamp.alias("timestamp"))
 
 
+def _held_out_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Risk scores and decisions of the trained models on the held-out transactions."""
+    held_out = _part(spark, base, "test").select("transaction_id")
+    return _memo(spark, base, "held_out_scores", lambda: write_and_read(
+        saved_models(spark, base).score(feature_table(spark, base).join(held_out, "transaction_id"))
+        .select("transaction_id", "is_fraud", "amount", "risk_score", "decision"), scratch_path(spark, "held_out_scores")))
+
+
+def trained_score_calibration(spark: SparkSession, base: str) -> DataFrame:
+    """Alert thresholds on the trained models' scores of held-out transactions; the one with the best F1 is marked."""
+    counts = evaluation.threshold_counts(_held_out_scores(spark, base))
+    return write_and_read(evaluation.mark_best(counts), scratch_path(spark, "trained_calibration"))
+
+
+def model_comparison(spark: SparkSession, base: str) -> DataFrame:
+    """Decisions of the newly trained models against the logged engine's, on held-out transactions that both decided."""
+    logged = decisions_table(spark, base).select("transaction_id", F.col("decision").alias("logged_decision"))
+    amount, fraud = F.col("amount").try_cast("decimal(28,6)"), F.col("is_fraud") == 1
+    return _held_out_scores(spark, base).join(logged, "transaction_id").groupBy("logged_decision", F.col("decision").alias("new_decision")).agg(
+        F.count("*").alias("txn_count"), F.count(F.when(fraud, 1)).alias("fraud_count"), F.sum(amount).cast("double").alias("amount"),
+        F.coalesce(F.sum(F.when(fraud, amount)), F.lit(0)).cast("double").alias("fraud_amount"))
+
+
 def training_run(spark: SparkSession, base: str) -> DataFrame:
     """Features, split, booster (model, metrics JSON, importances), forest,
     segmentation and calibration of the trained score, each written under the shared folder.
@@ -336,16 +384,14 @@ def training_run(spark: SparkSession, base: str) -> DataFrame:
     keep("anomaly_scores", anomaly_model_training(spark, base))
     keep("segments", customer_segmentation(spark, base))
     keep("segment_summary", segment_summary(spark, base))
-    held_out = _part(spark, base, "test").select("transaction_id", "is_fraud")
-    scored = batch_scoring(spark, base).join(held_out, "transaction_id")
-    keep("calibration", evaluation.mark_best(evaluation.threshold_sweep(scored, "risk_score", "is_fraud")))
+    keep("calibration", trained_score_calibration(spark, base))
     return spark.createDataFrame(out, "artefact string, path string, rows bigint")
 
 
 def segment_fraud_rates(spark: SparkSession, base: str) -> DataFrame:
     """Per customer segment: cards, decisions, review and block shares, mean risk
     score and confirmed fraud among decided transactions."""
-    from riskloom.plans.materialize import clean_table, decisions_table
+    from riskloom.plans.materialize import clean_table
     seg = kmeans_segments(spark, base).select("customer_id", "segment_label")
     txns = clean_table(spark, base).select("transaction_id", "customer_id", "is_fraud")
     dec = decisions_table(spark, base).select("transaction_id", "decision", "risk_score")
