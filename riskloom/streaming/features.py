@@ -3,8 +3,8 @@
 Landed transactions are read as a stream with an event-time watermark of 24
 hours (the longest look-back): rows whose transaction_time is more than 24 h
 behind the latest event time seen are dropped. Per card, the stateful step
-keeps the last 24 h of (time, id, amount) and the card's latest transaction;
-each new row's features are computed against what is known about the card
+keeps the card's last 24 h of (time, id, amount, place), its latest transaction
+included; each new row's features are computed against what is known about the card
 when the row arrives, with the same rules as the batch features (whole
 seconds, same-second rows earlier in card order counted). Emitted features
 are never revised by later rows. Card state expires 24 h of event time after
@@ -36,8 +36,7 @@ OUTPUT_SCHEMA = (
     "txn_count_1h float, txn_amount_sum_1h float, txn_count_6h float, txn_amount_sum_6h float, "
     "txn_count_24h float, txn_amount_sum_24h float, geo_distance_km double, travel_speed_kmh double, "
     "impossible_travel int, mins_since_last_txn double, is_rapid_succession int")
-STATE_SCHEMA = ("hist_us array<long>, hist_id array<string>, hist_amt array<double>, "
-                "last_us long, last_id string, last_lat double, last_lon double, has_last boolean")
+STATE_SCHEMA = "us array<long>, id array<string>, amount array<double>, latitude array<double>, longitude array<double>"
 _OUT_COLS = [c.split()[0] for c in OUTPUT_SCHEMA.split(", ")]
 
 
@@ -57,19 +56,16 @@ def _card_step(key, batches, state):
     rows = rows[rows["_us"] >= wm_us]
     if rows.empty:
         return
-    if state.exists:
-        h_us, h_id, h_amt, last_us, last_id, last_lat, last_lon, has_last = state.get
-    else:
-        h_us, h_id, h_amt, last_us, last_id, last_lat, last_lon, has_last = [], [], [], 0, "", None, None, False
+    us, ids, amounts, lats, lons = state.get if state.exists else ([], [], [], [], [])
+    hist = pd.DataFrame({"_us": np.asarray(us, dtype=np.int64), "transaction_id": list(ids),
+                         "amount": np.asarray(amounts, dtype=float), "_new": False,
+                         "latitude": np.asarray(lats, dtype=float), "longitude": np.asarray(lons, dtype=float)})
     # A transaction id already known to the card (a copy or a re-landing) adds nothing;
     # within the batch the latest landing of an id is taken.
     rows = rows.sort_values("ingested_at", kind="mergesort").drop_duplicates("transaction_id", keep="last")
-    rows = rows[~rows["transaction_id"].isin(set(h_id))]
+    rows = rows[~rows["transaction_id"].isin(set(ids))]
     if rows.empty:
         return
-    hist = pd.DataFrame({"_us": np.asarray(h_us, dtype=np.int64), "transaction_id": list(h_id),
-                         "amount": np.asarray(h_amt, dtype=float), "_new": False,
-                         "latitude": np.nan, "longitude": np.nan})
     new = rows.assign(_new=True)
     both = pd.concat([hist, new[hist.columns.tolist() + [c for c in new.columns if c not in hist.columns]]],
                      ignore_index=True)
@@ -85,23 +81,11 @@ def _card_step(key, batches, state):
         out[f"txn_count_{label}"] = (pos - lo).astype(np.float32)
         out[f"txn_amount_sum_{label}"] = (csum[pos] - csum[lo]).astype(np.float32)
 
-    # Previous transaction in card order: the row before, else the card's latest known one.
+    # Previous transaction in card order: the row before.
     prev_us = np.concatenate([[0], us[:-1]]).astype(np.int64)
-    lat = both["latitude"].to_numpy(dtype=float)
-    lon = both["longitude"].to_numpy(dtype=float)
-    prev_lat = np.concatenate([[np.nan], lat[:-1]])
-    prev_lon = np.concatenate([[np.nan], lon[:-1]])
+    lat, lon = (both[c].to_numpy(dtype=float) for c in ("latitude", "longitude"))
+    prev_lat, prev_lon = (np.concatenate([[np.nan], c[:-1]]) for c in (lat, lon))
     has_prev = pos > 0
-    first_key = (int(us[0]), str(both["transaction_id"].iloc[0]))
-    if has_last and (last_us, last_id) < first_key:
-        prev_us[0], prev_lat[0], prev_lon[0], has_prev[0] = last_us, (np.nan if last_lat is None else last_lat), \
-            (np.nan if last_lon is None else last_lon), True
-    # History rows carry no coordinates; take them from the latest row when it is the predecessor.
-    hist_prev = np.concatenate([[False], ~both["_new"].to_numpy()[:-1]])
-    is_last = np.concatenate([[False], (us[:-1] == last_us) & (both["transaction_id"].to_numpy()[:-1] == last_id)])
-    fill = hist_prev & is_last & has_last
-    prev_lat = np.where(fill, np.nan if last_lat is None else last_lat, prev_lat)
-    prev_lon = np.where(fill, np.nan if last_lon is None else last_lon, prev_lon)
 
     coords = ~(np.isnan(lat) | np.isnan(lon) | np.isnan(prev_lat) | np.isnan(prev_lon))
     with np.errstate(invalid="ignore"):
@@ -122,17 +106,9 @@ def _card_step(key, batches, state):
     res["transaction_time"] = both["transaction_time"].to_numpy() if "transaction_time" in both else None
     emitted = res[both["_new"].to_numpy()]
 
-    # Keep the last 24 h of the card and its latest transaction.
-    top = both.iloc[-1]
-    newer = (int(top["_us"]), str(top["transaction_id"])) >= ((last_us, last_id) if has_last else (-1, ""))
-    if newer and bool(top["_new"]):
-        last_us, last_id = int(top["_us"]), str(top["transaction_id"])
-        last_lat = None if pd.isna(top["latitude"]) else float(top["latitude"])
-        last_lon = None if pd.isna(top["longitude"]) else float(top["longitude"])
-        has_last = True
     keep = us >= int(us.max()) - LOOKBACK_SECONDS * 1_000_000
     state.update((us[keep].tolist(), both["transaction_id"][keep].astype(str).tolist(), amt[keep].tolist(),
-                  int(last_us), str(last_id), last_lat, last_lon, bool(has_last)))
+                  lat[keep].tolist(), lon[keep].tolist()))
     state.setTimeoutTimestamp(int(us.max() // 1000) + LOOKBACK_SECONDS * 1000)
     yield emitted[_OUT_COLS]
 

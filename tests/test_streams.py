@@ -119,3 +119,23 @@ def test_feature_stream_drops_rows_a_day_late(spark):
     sf.run_stream_features(spark, src, out, os.path.join(work, "ck"), files_per_batch=1)
     ids = {r.transaction_id for r in spark.read.parquet(out).collect()}
     assert ids == {"A1", "A3"}
+
+
+def test_late_row_is_measured_from_the_transaction_before_it(spark):
+    import datetime as dt
+
+    from riskloom.schemas import LANDED_TXN_SCHEMA
+    from riskloom.streaming import features as sf
+
+    work = tempfile.mkdtemp(prefix="late-place-test-")
+    t0 = dt.datetime(2024, 1, 10)
+    # Made-up rows: the late one of the second file comes a minute after A1, 50 degrees away, and before A2.
+    first = [("A1", "C1", "M1", "10.00", t0, "grocery", 0.0, 0.0, 0, t0),
+             ("A2", "C1", "M1", "10.00", t0 + dt.timedelta(hours=1), "grocery", 0.0, 0.0, 0, t0)]
+    second = [("A3", "C1", "M1", "12.00", t0 + dt.timedelta(minutes=1), "grocery", 0.0, 50.0, 0, t0)]
+    for i, rows in enumerate((first, second)):
+        spark.createDataFrame(rows, LANDED_TXN_SCHEMA).coalesce(1).write.parquet(os.path.join(work, "src", f"b{i}"))
+    out = os.path.join(work, "out")
+    sf.run_stream_features(spark, os.path.join(work, "src", "b*"), out, os.path.join(work, "ck"), files_per_batch=1)
+    late = spark.read.parquet(out).where("transaction_id = 'A3'").first()
+    assert 5500 < late.geo_distance_km < 5600 and late.impossible_travel == 1 and late.mins_since_last_txn == 1.0
