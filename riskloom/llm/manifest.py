@@ -48,20 +48,20 @@ def prove(leaves: DataFrame, group: str, order: list[str]) -> DataFrame:
     partitions and hashed in blocks of 1,024. An empty table gives no rows.
     """
     key = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit(""))
-    leaves, most = _numbered(leaves.withColumn("tree", key), [*order, "digest"])
+    leaves, most = numbered(leaves.withColumn("tree", key), [*order, "digest"])
     own = _tree(leaves, most)
 
-    tops, groups = _numbered(own.where("slot = 0").select(F.lit("").alias("tree"), F.col("tree").alias("member"), F.col("top").alias("digest")),
+    tops, groups = numbered(own.where("slot = 0").select(F.lit("").alias("tree"), F.col("tree").alias("member"), F.col("top").alias("digest")),
                              ["member"])
     tops = _tree(tops, groups).select(F.col("member").alias("tree"), F.col("top").alias("root"), F.col("path").alias("upper_path"))
     return own.join(tops, "tree").withColumn("path", F.concat("path", "upper_path")).withColumnRenamed("top", "subroot") \
         .drop("tree", "slot", "nodes", "upper_path")
 
 
-def _numbered(leaves: DataFrame, order: list[str]) -> tuple[DataFrame, int]:
-    """Add each leaf's ``slot`` in its tree, from 0, and the tree's number of ``nodes``; also return the largest such number.
+def numbered(leaves: DataFrame, order: list[str]) -> tuple[DataFrame, int]:
+    """Add each row's ``slot`` within its ``tree``, from 0, and the tree's number of ``nodes``; also return the largest such number.
 
-    Leaves are sorted in range partitions, whose row counts then say where each partition's slots begin.
+    Rows are sorted in range partitions, whose row counts then say where each partition's slots begin.
     """
     spark, paths = leaves.sparkSession, [scratch_path(leaves.sparkSession, name) for name in ("manifest-leaves", "manifest-order")]
     leaves.write.parquet(paths[0])

@@ -9,69 +9,70 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from riskloom.llm.graph import stored
+from riskloom.llm.manifest import numbered
 from riskloom.llm.words import documents, utf8
-from riskloom.session import scratch_path
 
-#: Words in a block, words in an output shard, and named sources at most: their list goes through the driver.
-BLOCK_WORDS, SHARD_WORDS, MOST_SOURCES = 256, 50_000_000, 100_000
+#: Words in a block, words in an output shard, documents whose places one task works out, and places that one task fills.
+BLOCK_WORDS, SHARD_WORDS, GROUP_DOCS, TASK_PLACES = 256, 50_000_000, 5_000, 100_000
 #: Weights of the sources in code-point order, repeating; the mix's size and a source's cap, in times of what there is.
 WEIGHTS, TOTAL_SHARE, MOST_REPEATS = (5, 2, 1), 1.5, 2
 
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
-_PIECES = T.ArrayType(T.StructType([T.StructField(name, T.LongType()) for name in ("block", "start", "length")]))
-_SLOTS = "source string, shard long, block long, pass int"
+_SLOTS = "source_key string, shard long, block long, pass int, words int"
 
 
-def targets(sizes: dict[str | None, int], weights: tuple = WEIGHTS, total_share: float = TOTAL_SHARE,
-            most_repeats: float = MOST_REPEATS) -> dict[str | None, float]:
-    """Words to take from each source: by weight, but at most ``most_repeats`` times what it has.
+def with_targets(sources: DataFrame, weights: tuple = WEIGHTS, total_share: float = TOTAL_SHARE, most_repeats: float = MOST_REPEATS) -> DataFrame:
+    """Add ``target``, the words to take from each source: by weight, but at most ``most_repeats`` times its ``source_size``.
 
     Sources get the weights in code-point order, null last. What a capped
-    source cannot take is shared by weight among the others.
+    source cannot take is shared by weight among the others. Only the words
+    per unit of weight pass through the driver; it rises until no more
+    sources are capped.
     """
-    weight = {s: weights[i % len(weights)] for i, s in enumerate(sorted(sizes, key=lambda s: (s is None, s or "")))}
-    left, result, open_sources = total_share * sum(sizes.values()), {}, set(sizes)
-    while open_sources:
-        unit = left / sum(weight[s] for s in open_sources)
-        full = {s for s in open_sources if unit * weight[s] > most_repeats * sizes[s]}
-        if not full:
-            return result | {s: unit * weight[s] for s in open_sources}
-        result |= {s: float(most_repeats * sizes[s]) for s in full}
-        left -= sum(result[s] for s in full)
-        open_sources -= full
-    return result
+    ranked, _ = numbered(sources.withColumns({"tree": F.lit(""), "unnamed": F.col("source").isNull()}), ["unnamed", "source"])
+    weight = F.element_at(F.array(*map(F.lit, weights)), (F.col("slot") % len(weights) + 1).cast("int"))
+    ranked, most = ranked.withColumn("weight", weight), F.col("source_size") * most_repeats
+    left = total_share * (sources.agg(F.sum("source_size")).first()[0] or 0)
+    unit, capped = 0.0, -1
+    while True:
+        full = F.col("weight") * unit > most
+        now, taken, open_weight = ranked.agg(F.count(F.when(full, 1)), F.coalesce(F.sum(F.when(full, most)), F.lit(0)),
+                                             F.sum(F.when(~full, F.col("weight")))).first()
+        if now == capped or not open_weight:
+            return ranked.withColumn("target", F.when(full, most).otherwise(F.col("weight") * unit).cast("double")).drop("tree", "nodes", "slot", "unnamed", "weight")
+        unit, capped = (left - taken) / open_weight, now
 
 
 @dataclass
 class Mixture:
-    """``blocks``: a row per document with the blocks that its words lie in; ``slots``: which block each place of each shard takes."""
+    """``rows``: the documents; ``places``: where the words of each begin in its source; ``slots``: which block each place of each shard takes."""
 
-    blocks: DataFrame
+    rows: DataFrame
+    places: DataFrame
     slots: DataFrame
     sources: DataFrame
+    block_words: int
 
-    def _pieces(self) -> DataFrame:
-        per_task = self.blocks.groupBy("task", "source_key").agg(F.max("task_blocks").alias("n"))
-        earlier = F.sum("n").over(Window.partitionBy("source_key").orderBy("task")) - F.col("n")
-        offsets = per_task.select("task", "source_key", earlier.alias("offset"))
-        placed = self.blocks.join(offsets, ["task", "source_key"])
-        return placed.select("uid", "doc_id", "source_key", "size", "offset", F.explode_outer("pieces").alias("piece")) \
-            .select("uid", "doc_id", "source_key", "size", "piece.start", "piece.length",
-                    (F.col("piece.block") + F.col("offset")).alias("block"))
+    def _taken(self) -> DataFrame:
+        """What the mix takes from each document, as runs of words: ``uid``, ``pass``, ``start`` and ``length``."""
+        size, begin, block = self.block_words, F.col("begin"), F.col("block")
+        within = self.places.where("size > 0").withColumn("block", F.explode(F.sequence(
+            F.call_function("div", begin, F.lit(size)), F.call_function("div", begin + F.col("size") - 1, F.lit(size)))))
+        start, end = F.greatest(begin, block * size), F.least(begin + F.col("size"), block * size + F.col("words"))
+        return within.join(self.slots, ["source_key", "block"]).where(end > start) \
+            .select("uid", "pass", (start - begin).alias("start"), (end - start).alias("length"))
 
     def shares(self) -> DataFrame:
         """``doc_id``, ``size``, ``source_size``, ``target`` and ``taken`` (words the mix takes, repeats counted) per document."""
-        times = self.slots.groupBy(F.col("source").alias("source_key"), "block").agg(F.count("*").alias("times"))
-        taken = F.coalesce(F.sum(F.col("length") * F.col("times")), F.lit(0)).alias("taken")
-        return self._pieces().join(times, ["source_key", "block"], "left") \
-            .groupBy("uid", "doc_id", "source_key", "size").agg(taken).join(self.sources, "source_key") \
-            .select("doc_id", "size", "source_size", "target", "taken")
+        taken = self._taken().groupBy("uid").agg(F.sum("length").alias("taken"))
+        return self.places.join(taken, "uid", "left").join(self.sources, "source_key") \
+            .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
 
     def texts(self, columns: list[str]) -> DataFrame:
         """The mixed documents: a row with the given columns for each unbroken passage that the mix takes from a text.
@@ -79,9 +80,8 @@ class Mixture:
         A block taken twice gives its words in two rows, so a document that is
         taken twice as a whole appears as two whole rows.
         """
-        chosen = self._pieces().join(self.slots.select(F.col("source").alias("source_key"), "block", "pass"), ["source_key", "block"]) \
-            .groupBy("uid").agg(F.sort_array(F.collect_list(F.struct("pass", "start", "length"))).alias("chosen"))
-        schema = T.StructType([self.blocks.schema["row"].dataType[name] for name in columns])
+        chosen = self._taken().groupBy("uid").agg(F.sort_array(F.collect_list(F.struct("pass", "start", "length"))).alias("chosen"))
+        schema = T.StructType([self.rows.schema["row"].dataType[name] for name in columns])
         types, text_at = to_arrow_schema(schema), columns.index("text")
 
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,7 +96,7 @@ class Mixture:
                 parts = [pa.array(texts, pa.binary()).cast(pa.string()) if i == text_at else rows.column(i) for i in range(len(types))]
                 yield pa.RecordBatch.from_arrays([p.cast(t.type) for p, t in zip(parts, types)], schema=types)
 
-        return self.blocks.join(chosen, "uid").select(
+        return self.rows.join(chosen, "uid").select(
             *[F.col("row")[name].alias(name) for name in columns], F.col("size").alias("mixed size"),
             F.col("chosen").alias("mixed pieces")).mapInArrow(cut, schema)
 
@@ -118,81 +118,70 @@ def _words(text: bytes, start: int, end: int) -> bytes:
     return text[spans[start][0]:spans[end - 1][1]]
 
 
+@F.arrow_udf(T.LongType())
+def _word_count(texts: pa.Array) -> pa.Array:
+    return pa.array([len(text.split()) for text in utf8(texts)], pa.int64())
+
+
 def mix(docs: DataFrame, keep: list[str], block_words: int = BLOCK_WORDS, shard_words: int = SHARD_WORDS, seed: int = 17) -> Mixture:
     """Mix documents (``doc_id``, ``text``, ``source``) so that each source's words come near its target.
 
-    Every task lays the words of its documents end to end, source by source,
-    and cuts them into blocks; a source's blocks are numbered through. Its
-    number of places in the mix follows from its target, one multinomial draw
-    spreads them over the shards, and a pseudorandom permutation of the
-    source's block numbers says which block each place takes: all of them once
-    before any is taken again. ``keep`` lists the columns stored with the
-    blocks for ``texts``. The block table is written once, so reruns of later
-    steps agree; a null or empty text has no words and is never taken; equal
-    rows are separate documents.
+    The words of a source, its documents in the order of a hash, are cut into
+    blocks. The number of places that a source has in the mix follows from its
+    target, one multinomial draw spreads them over the shards, and a
+    pseudorandom permutation of the source's block numbers says which block
+    each place takes: all of them once before any is taken again. The last
+    place takes only as many words as the target still lacks, so small sources
+    come near theirs too.
+
+    ``keep`` lists the columns stored for ``texts``. The result depends on the
+    documents alone, not on how they are partitioned. A null or empty text has
+    no words and is never taken; equal rows are separate documents.
     """
     spark = docs.sparkSession
-    row = T.StructType([docs.schema[name] for name in keep])
-    schema = T.StructType([
-        T.StructField("row", row), T.StructField("doc_id", docs.schema["doc_id"].dataType), T.StructField("source", T.StringType())]) \
-        .add("uid", "long").add("task", "integer").add("source_key", "string").add("size", "long").add("task_blocks", "long") \
-        .add("pieces", _PIECES)
-    types = to_arrow_schema(schema)
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, filled, uid = TaskContext.get().partitionId(), {}, TaskContext.get().partitionId() << 33
-        for batch in batches:
-            sizes = [len(text.split()) for text in utf8(batch.column(3))]
-            keys = ["null" if source is None else f"={source}" for source in batch.column(2).to_pylist()]
-            pieces, blocks = [], []
-            for key, size in zip(keys, sizes):
-                begin, own, start = filled.get(key, 0), [], 0
-                while start < size:
-                    block, used = divmod(begin + start, block_words)
-                    length = min(size - start, block_words - used)
-                    own.append({"block": block, "start": start, "length": length})
-                    start += length
-                filled[key] = begin + size
-                pieces.append(own)
-                blocks.append(-(-filled[key] // block_words))
-            count = len(sizes)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(i).cast(types[i].type) for i in range(3)] + [pa.array(values, types[i + 3].type) for i, values in enumerate(
-                    (range(uid, uid + count), [task] * count, keys, sizes, blocks, pieces))], schema=types)
-            uid += count
-
-    path = scratch_path(spark, "mix-blocks")
-    docs.select(F.struct(*keep).alias("row"), "doc_id", F.col("source").cast("string"), F.col("text").cast("string")) \
-        .mapInArrow(cut, schema).write.parquet(path)
-    blocks = spark.read.parquet(path)
-    found = blocks.groupBy("task", "source", "source_key").agg(F.sum("size").alias("size"), F.max("task_blocks").alias("blocks")) \
-        .groupBy("source", "source_key").agg(F.sum("size").alias("size"), F.sum("blocks").alias("blocks")).limit(MOST_SOURCES + 1).collect()
-    if len(found) > MOST_SOURCES:
-        raise ValueError(f"more than {MOST_SOURCES} sources")
-    wanted = targets({r.source: r.size for r in found})
-    sources = spark.createDataFrame([(r.source_key, r.size, wanted[r.source]) for r in found],
-                                    "source_key string, source_size long, target double")
-    shards = max(1, round(sum(wanted.values()) / shard_words))
-    plan = spark.createDataFrame([(r.source_key, r.blocks, round(wanted[r.source] / r.size * r.blocks)) for r in found if r.size],
-                                 "source string, blocks long, places long")
+    source_key = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("null"))
+    rows = stored(docs.select(F.struct(*keep).alias("row"), "doc_id", F.col("source").cast("string"), source_key.alias("source_key"),
+                              _word_count(F.col("text").cast("string")).alias("size"), F.xxhash64("doc_id", F.lit(seed)).alias("order"),
+                              F.xxhash64("text").alias("tie")).withColumn("uid", F.monotonically_increasing_id()), "mix-documents")
+
+    # Groups of documents are laid end to end: each begins where the earlier ones of its source end.
+    groups = max(1, rows.count() // GROUP_DOCS)
+    grouped = rows.drop("row").withColumn("group", F.pmod("order", F.lit(groups)))
+    earlier = F.sum("n").over(Window.partitionBy("source_key").orderBy("group")) - F.col("n")
+    offsets = grouped.groupBy("source_key", "group").agg(F.sum("size").alias("n")).select("source_key", "group", earlier.alias("offset"))
+    inside = F.sum("size").over(Window.partitionBy("source_key", "group").orderBy("order", "doc_id", "tie", "size")
+                                .rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
+    places = stored(grouped.withColumn("inside", inside).join(offsets, ["source_key", "group"])
+                    .select("uid", "doc_id", "source_key", "size", (F.col("offset") + F.col("inside")).alias("begin")), "mix-places")
+
+    sources = stored(with_targets(rows.groupBy("source", "source_key").agg(F.sum("size").alias("source_size"))), "mix-sources")
+    size, target = F.col("source_size"), F.round("target").cast("long")
+    blocks, rest = F.ceil(size / block_words), target % size
+    plan = sources.where("source_size > 0").select(
+        "source_key", blocks.alias("blocks"), (F.call_function("div", target, size) * blocks + F.ceil(rest / block_words)).alias("places"),
+        F.when(rest % block_words > 0, rest % block_words).otherwise(block_words).alias("last"))
+    total, count = plan.join(sources, "source_key").agg(F.coalesce(F.sum("target"), F.lit(0)), F.coalesce(F.sum("places"), F.lit(0))).first()
+    shards = max(1, round(total / shard_words))
 
     def draw(groups: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in groups:
-            for source, own, places in group.itertuples(index=False):
+            for source, own, places, last in group.itertuples(index=False):
                 counts = np.random.default_rng([seed, *source.encode()]).multinomial(places, np.full(shards, 1 / shards))
-                yield pd.DataFrame({"source": source, "blocks": own, "shard": range(shards), "first": np.cumsum(counts) - counts, "count": counts})
+                used = np.flatnonzero(counts)
+                yield pd.DataFrame({"source_key": source, "blocks": own, "places": places, "last": last, "shard": used,
+                                    "first": (np.cumsum(counts) - counts)[used], "count": counts[used]})
 
     def fill(groups: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in groups:
-            for source, own, shard, first, count in group.itertuples(index=False):
+            for source, own, places, last, shard, first, count in group.itertuples(index=False):
                 for start in range(first, first + count, 1 << 20):
                     place = np.arange(start, min(start + (1 << 20), first + count))
-                    yield pd.DataFrame({"source": source, "shard": shard, "block": permuted(place % own, own, [seed, *source.encode()]),
-                                        "pass": place // own})
+                    yield pd.DataFrame({"source_key": source, "shard": shard, "block": permuted(place % own, own, [seed, *source.encode()]),
+                                        "pass": place // own, "words": np.where(place == places - 1, last, block_words)})
 
-    slots = plan.mapInPandas(draw, "source string, blocks long, shard long, first long, count long") \
-        .hint("rebalance").mapInPandas(fill, _SLOTS)
-    return Mixture(blocks, slots, sources)
+    slots = plan.mapInPandas(draw, "source_key string, blocks long, places long, last long, shard long, first long, count long") \
+        .repartition(max(1, count // TASK_PLACES)).mapInPandas(fill, _SLOTS)
+    return Mixture(rows, places, slots, sources, block_words)
 
 
 def permuted(numbers: np.ndarray, size: int, seed: list[int]) -> np.ndarray:

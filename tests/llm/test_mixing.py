@@ -7,10 +7,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.llm.mixing import mix, permuted, targets
+from riskloom.llm.mixing import mix, permuted, with_targets
 
 
-def test_targets_share_the_excess_by_weight():
+def test_targets_share_the_excess_by_weight(spark):
+    def targets(sizes):
+        rows = spark.createDataFrame(list(sizes.items()), "source string, source_size long")
+        return {r.source: r.target for r in with_targets(rows).collect()}
+
     assert targets({"a": 100, "b": 100, None: 100}) == {"a": 200.0, "b": pytest.approx(500 / 3), None: pytest.approx(250 / 3)}
     assert targets({"a": 0, None: 0}) == {"a": 0.0, None: 0.0}
     assert targets({}) == {}
@@ -38,8 +42,8 @@ def test_each_source_comes_near_its_target(docs):
     shares = mixture.shares().toPandas()
     assert len(shares) == docs.count() and (shares["taken"] <= 2 * shares["size"]).all()
     by_source = shares.groupby("source_size").agg(target=("target", "first"), taken=("taken", "sum"))
-    assert np.allclose(by_source["target"], by_source["taken"], rtol=0.05, atol=40)
-    again = mix(docs, ["doc_id"], block_words=16, shard_words=4000).shares().toPandas()
+    assert np.allclose(by_source["target"], by_source["taken"], rtol=0.001, atol=17)
+    again = mix(docs.repartition(7, "text"), ["doc_id"], block_words=16, shard_words=4000).shares().toPandas()
     assert sorted(map(str, again.itertuples(index=False))) == sorted(map(str, shares.itertuples(index=False)))
     texts = mixture.texts(["doc_id", "text", "size"]).toPandas()
     whole = {r.doc_id: (r.text or "").encode() for r in docs.collect()}
@@ -60,3 +64,9 @@ def test_mix_of_nothing(docs):
     assert mixture.shares().count() == 0 and mixture.texts(["text"]).count() == 0
     silent = mix(docs.where(F.col("doc_id") == 401), ["text"])
     assert [tuple(r) for r in silent.shares().collect()] == [(401, 0, 0, 0.0, 0)] and silent.texts(["text"]).count() == 0
+
+
+def test_a_source_smaller_than_a_block_comes_near_its_target(spark):
+    rows = [(1, "word " * 1000, "a"), (2, "few " * 90, "b"), (3, "more " * 700, "c")]
+    shares = mix(spark.createDataFrame(rows, "doc_id long, text string, source string"), ["doc_id"]).shares().collect()
+    assert all(r.taken == pytest.approx(r.target, abs=256 if r.size > 256 else 1) for r in shares)
