@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: Vectors in one index block and queries compared with it at a time: both bound a task's memory.
-BLOCK_ROWS, BLOCK_QUERIES = 1 << 16, 128
+BLOCK_ROWS, BLOCK_QUERIES = 1 << 14, 128
 LEVELS, TOP, QUERY_EVERY = 1024, 10, 100
 
 
@@ -29,7 +29,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, key: str, vector: str, top:
     weighted by its own digits, with bitwise arithmetic; from the highest
     digit of the sums downwards, rows are taken or given up together until
     ``top`` are left, and only rows that tie at the boundary are told apart,
-    by the smaller key. Every query meets every block, as separate rows.
+    by the smaller key. Every query meets every block: the small groups of
+    queries are copied to the blocks, never the bitmaps to the queries.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``. A query is
     never compared with its own key. Rows with a null key or vector take no
@@ -42,9 +43,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, key: str, vector: str, top:
     blocks = -(-vectors.count() // BLOCK_ROWS) or 1
     parts = -(-queries.count() // BLOCK_QUERIES) or 1
     index = vectors.repartition(blocks).mapInArrow(
-        _index, "width int, ids binary, low binary, slices binary").withColumn("block", F.monotonically_increasing_id())
+        _index, "width int, ids binary, low binary, slices binary").withColumn("block", F.spark_partition_id())
     asked = queries.groupBy(F.pmod(F.xxhash64("id"), F.lit(parts)).alias("part")) \
-        .agg(F.collect_list(F.struct("id", "x")).alias("queries"))
+        .agg(F.collect_list(F.struct("id", "x")).alias("queries")) \
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -55,8 +57,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, key: str, vector: str, top:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*found) if found else [()] * 3)],
                                                  names=["query_id", "vec_id", "score"])
 
-    pairs = index.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))).repartition("part", "block") \
-        .join(asked, "part").select("width", "ids", "low", "slices", "queries")
+    pairs = asked.repartition(blocks * parts, "block", "part").join(index, "block").select("width", "ids", "low", "slices", "queries")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return pairs.mapInArrow(search, "query_id long, vec_id long, score long") \
         .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top) \

@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from riskloom.session import scratch_path
 
 DATA, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
-#: Bytes of neighbouring records that are read at once.
-RANGE_BYTES = 8 << 20
+#: Bytes of neighbouring records that are read at once, and that one task reads in all.
+RANGE_BYTES = TASK_BYTES = 4 << 20
 
 
 class Member(NamedTuple):
@@ -108,8 +108,8 @@ def write_archives(pages: DataFrame, key: str, url: str, payload: str, target: s
     with the smallest key holds the payload and the others refer to it; rows
     that share that smallest key all hold it. A null payload is empty, and a
     row without a key refers to one that has a key. The list (``path``,
-    ``records``) names the files of finished tasks only: what a lost or
-    repeated task leaves behind is never read.
+    ``records``, ``bytes``) names the files of finished tasks only: what a lost
+    or repeated task leaves behind is never read.
     """
     rows = pages.select(F.col(key).alias("key"), F.col(url).cast("string").alias("url"),
                         F.coalesce(F.col(payload).cast("binary"), F.lit(b"")).alias("payload")) \
@@ -142,15 +142,16 @@ def write_archives(pages: DataFrame, key: str, url: str, payload: str, target: s
                 for address, at, length in sorted(index):
                     entry = {"url": address, "filename": DATA.rpartition("/")[2], "offset": at, "length": length}
                     lines.write(f"{quote(address)} {date.translate({45: '', 58: '', 84: '', 90: ''})} {json.dumps(entry)}\n".encode())
-        yield pa.RecordBatch.from_arrays([pa.array([f"{target}/{name}"]), pa.array([len(index)], pa.int64())], names=["path", "records"])
+        yield pa.RecordBatch.from_arrays([pa.array([f"{target}/{name}"]), pa.array([len(index)], pa.int64()), pa.array([offset], pa.int64())],
+                                         names=["path", "records", "bytes"])
 
     listed = scratch_path(pages.sparkSession, "archive-list")
-    records.mapInArrow(write, "path string, records long").write.parquet(listed)
+    records.mapInArrow(write, "path string, records long, bytes long").write.parquet(listed)
     return pages.sparkSession.read.parquet(listed)
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
-    """The records of the archives named in column ``path``, read by range and without unpacking the ZIP files.
+    """The records of the listed archives (``path``, ``bytes``), read by range and without unpacking the ZIP files.
 
     Columns: ``id``, ``url``, ``record_type``, ``refers_to``, ``payload_bytes``
     and ``payload_digest`` of the full payload, and ``payload`` (null for
@@ -186,7 +187,9 @@ def read_archives(archives: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pylist(records, schema=_RECORD)
 
     ranges = archives.select("path").mapInArrow(locate, "path string, start long, lengths array<long>")
-    return ranges.hint("rebalance").mapInArrow(read, "id string, url string, record_type string, refers_to string, "
+    # A range is a short row but long work, so tasks are counted by the bytes to read.
+    tasks = -(-(archives.agg(F.sum("bytes")).first()[0] or 0) // TASK_BYTES) or 1
+    return ranges.repartition(tasks).mapInArrow(read, "id string, url string, record_type string, refers_to string, "
                                                      "payload_bytes long, payload_digest string, payload binary")
 
 

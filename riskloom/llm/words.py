@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 
 #: A worker forgets what it has memorised about words beyond this many, which bounds its memory.
 MEMO_WORDS = 600_000
+#: Hashes are cheap to compute again, so fewer are memorised, and none of words longer than this many bytes.
+MEMO_HASHES, MEMO_LENGTH = 100_000, 64
 
 _RUN_PIECES = 64
 _UNICODE_SPACE = r"[^\S\x1c-\x1f]"
@@ -52,12 +54,14 @@ def utf8(texts: pa.Array) -> list[bytes]:
 
 
 class WordHashes(dict):
-    """64-bit hash of each word looked up, remembered for the next time."""
+    """64-bit hash of each word looked up; those of short words are remembered for the next time."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= MEMO_WORDS:
-            self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
+        value = xxhash.xxh3_64_intdigest(word)
+        if len(word) <= MEMO_LENGTH:
+            if len(self) >= MEMO_HASHES:
+                self.clear()
+            self[word] = value
         return value
 
     def of(self, words: list[bytes]) -> np.ndarray:
