@@ -8,7 +8,6 @@ re-read, never a recomputation of the whole chain.
 
 from __future__ import annotations
 
-import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,12 +22,14 @@ _LOCK = threading.RLock()
 _WRITTEN: dict = {}
 
 
-def _source_stamp(path: str):
-    try:
-        st = os.stat(path)
-        return (st.st_mtime_ns, st.st_size)
-    except OSError:
+def source_stamp(spark: SparkSession, path: str) -> tuple | None:
+    """Bytes, files and last change of a table's storage, or None if it does not exist; new or rewritten files change it."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not store.exists(where):
         return None
+    content = store.getContentSummary(where)
+    return content.getLength(), content.getFileCount(), store.getFileStatus(where).getModificationTime()
 
 
 def write_and_read(df: DataFrame, path: str) -> DataFrame:
@@ -38,7 +39,7 @@ def write_and_read(df: DataFrame, path: str) -> DataFrame:
 
 
 def _once(spark: SparkSession, base: str, name: str, source: str, build) -> DataFrame:
-    key = (spark.sparkContext.applicationId, os.path.abspath(base), name, _source_stamp(source))
+    key = (spark.sparkContext.applicationId, base, name, source_stamp(spark, source))
     with _LOCK:
         path = _WRITTEN.get(key)
         if path is None:

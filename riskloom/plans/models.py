@@ -8,6 +8,7 @@ stable path per data folder, from which scoring jobs of any session load them.
 
 from __future__ import annotations
 
+import json
 import math
 import threading
 from hashlib import sha256
@@ -17,12 +18,15 @@ from pyspark.sql import functions as F
 
 from riskloom.models import booster, iforest, profiles, segments, split
 from riskloom.models.backtest import walk_forward
+from riskloom.models.dbscan import dbscan
 from riskloom.models.saved import ScoringModels, latest_model, save_version
 from riskloom.models.smote import smote
 from riskloom.operators import evaluation
-from riskloom.plans.materialize import decisions_table, feature_table, write_and_read
+from riskloom.operators.drift import quantile_edges
+from riskloom.plans.materialize import decisions_table, feature_table, source_stamp, write_and_read
 from riskloom.plans.transactions import feature_vectors
-from riskloom.session import scratch_path, shared_dir
+from riskloom.schemas import FEATURE_COLUMNS
+from riskloom.session import scratch_path, shared_dir, table_path
 
 _LOCK = threading.Lock()
 _KEY_LOCKS: dict = {}
@@ -30,12 +34,13 @@ _FITTED: dict = {}
 
 
 def _memo(spark: SparkSession, base: str, name: str, build):
-    """Build an artefact once per session and data folder.
+    """Build an artefact once per session and state of the data folder.
 
     Each artefact has its own lock, so different artefacts (say, the final
     booster and the cross-validation) can be built at the same time.
     """
-    key = (spark.sparkContext.applicationId, base, name)
+    stamps = tuple(source_stamp(spark, table_path(base, table)) for table in ("card_txns", "risk_requests", "risk_decisions"))
+    key = (spark.sparkContext.applicationId, base, name, stamps)
     with _LOCK:
         lock = _KEY_LOCKS.setdefault(key, threading.RLock())
     with lock:
@@ -152,6 +157,15 @@ def cv_scores(spark: SparkSession, base: str) -> DataFrame:
     return spark.createDataFrame(out, "metric string, mean double, std double, folds int")
 
 
+def typical_values(spark: SparkSession, base: str) -> DataFrame:
+    """Per feature, the median of the legitimate training rows."""
+    legitimate = _part(spark, base, "train").where("is_fraud = 0")
+    values = legitimate.select(F.posexplode("features").alias("i", "value")) \
+        .select(F.element_at(F.array(*map(F.lit, FEATURE_COLUMNS)), F.col("i") + 1).alias("feature"), "value")
+    medians = quantile_edges(values, lambda table: write_and_read(table, scratch_path(spark, "typical")), bins=2)
+    return medians.select("feature", F.col("edges")[0].alias("typical_value"))
+
+
 def walk_forward_backtest(spark: SparkSession, base: str) -> DataFrame:
     """How the classifier would have done in use: trained on the past, tested on each following sixth of the time."""
     from riskloom.plans.transactions import point_in_time_features
@@ -243,10 +257,13 @@ def standardize(spark: SparkSession, base: str) -> DataFrame:
 
 def _save_scaler(spark, moments: dict, path: str) -> None:
     """Profile scaler (mean and population spread per measure) as one JSON record."""
-    import json
     spark.createDataFrame([(json.dumps(moments),)], "scaler string").coalesce(1).write.mode("overwrite").text(path)
 
 
+def _load_scaler(spark, path: str) -> dict:
+    return json.loads(spark.read.text(path).first()[0])
+
+
 def _kmeans_model(spark, base):
     def build():
         model = segments.fit_kmeans(standardize(spark, base))
@@ -290,12 +307,31 @@ def auto_k_segmentation(spark: SparkSession, base: str) -> DataFrame:
         .select("customer_id", F.lit(k).alias("k"), "segment", "segment_label")
 
 
+def segment_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Cards that moved to another segment in the last 30 days, by the segmentation of the 30 days before.
+
+    That segmentation is saved with its scaler and loaded for the newer period, never fitted again.
+    """
+    features = feature_table(spark, base).withColumn("day", F.floor(F.unix_seconds("transaction_time") / 86400))
+    last = features.agg(F.max("day")).first()[0] or 0
+    before, now = (write_and_read(profiles.customer_profiles(features.where(F.col("day").between(first, first + 29))), scratch_path(spark, "period"))
+                   for first in (last - 59, last - 29))
+    moments, path = profiles.measure_moments(before), scratch_path(spark, "kmeans_period")
+    placed = profiles.standardize(before, moments)
+    if before.isEmpty():
+        return segments.changes(*[placed.select("customer_id", F.lit(0).alias("segment"))] * 2)
+    segments.fit_kmeans(placed).write().save(f"{path}/model")
+    _save_scaler(spark, moments, f"{path}/scaler")
+    saved, scaler = segments.KMeansModel.load(f"{path}/model"), _load_scaler(spark, f"{path}/scaler")
+    return segments.changes(*[segments.kmeans_segments(profiles.standardize(period, scaler), model=saved) for period in (before, now)])
+
+
 def pca_2d(spark: SparkSession, base: str) -> DataFrame:
     return segments.pca_2d(standardize(spark, base))
 
 
 def dbscan_outliers(spark: SparkSession, base: str) -> DataFrame:
-    return _memo(spark, base, "dbscan", lambda: segments.dbscan(standardize(spark, base)).cache())
+    return _memo(spark, base, "dbscan", lambda: write_and_read(dbscan(standardize(spark, base)), scratch_path(spark, "dbscan")))
 
 
 def dbscan_summary(spark: SparkSession, base: str) -> DataFrame:

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from riskloom.models.saved import decision_reasons as explain
 from riskloom.operators import requests as rq
 from riskloom.plans.materialize import write_and_read
-from riskloom.plans.models import saved_models
+from riskloom.plans.models import saved_models, typical_values
+from riskloom.schemas import FEATURE_COLUMNS
 from riskloom.session import scratch_path, table_path
 from riskloom.sources.tables import read_requests
 
@@ -41,6 +44,10 @@ def request_scoring(spark: SparkSession, base: str) -> DataFrame:
     return write_and_read(rq.score_validated(validated), scratch_path(spark, "request_decisions"))
 
 
+def _model_inputs(validated: DataFrame) -> DataFrame:
+    return rq.scrubbed(rq.first_arrivals(rq.with_defaults(validated)))
+
+
 def model_request_scoring(spark: SparkSession, base: str) -> DataFrame:
     """Decisions for valid requests from the saved classifier and forest plus the rules.
 
@@ -49,11 +56,18 @@ def model_request_scoring(spark: SparkSession, base: str) -> DataFrame:
     """
     validated = rq.validate(_requests(spark, base))
     rq.rejected(validated).write.parquet(scratch_path(spark, "quarantine"))
-    rows = rq.scrubbed(rq.first_arrivals(rq.with_defaults(validated)))
-    return write_and_read(saved_models(spark, base).score(rows).select(*rq.DECISION_OUTPUT),
+    return write_and_read(saved_models(spark, base).score(_model_inputs(validated)).select(*rq.DECISION_OUTPUT),
                           scratch_path(spark, "model_decisions"))
 
 
+def decision_reasons(spark: SparkSession, base: str) -> DataFrame:
+    """Why requests were sent to review or blocked: the features that raised their scores, with points."""
+    models, rows = saved_models(spark, base), _model_inputs(rq.validate(_requests(spark, base)))
+    flagged = write_and_read(models.score(rows).where(F.col("decision") != "ALLOW").select("transaction_id", *FEATURE_COLUMNS),
+                             scratch_path(spark, "flagged_requests"))
+    return explain(models, flagged, typical_values(spark, base))
+
+
 def quarantine_summary(spark: SparkSession, base: str) -> DataFrame:
     """Rejected scoring requests per reason, with their share of all requests."""
     return rq.quarantine_summary(_requests(spark, base))

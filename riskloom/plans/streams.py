@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.plans.models import _memo, saved_models
 from riskloom.session import scratch_path
-from riskloom.streaming import ingest, requests as srq
+from riskloom.streaming import ingest, outcomes, requests as srq
 
 
 def _source(base: str, name: str) -> str:
@@ -42,6 +42,13 @@ def stream_latest_feed(spark: SparkSession, base: str) -> DataFrame:
     return srq.feed(spark, _scored_requests(spark, base))
 
 
+def stream_decision_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    """Frauds stopped and missed, and legitimate transactions held up, per day of the first decision."""
+    out = scratch_path(spark, "outcome_stream")
+    outcomes.run_decision_outcomes(spark, _source(base, "risk_decisions"), _source(base, "card_txns"), f"{out}/daily", f"{out}/_checkpoint")
+    return outcomes.daily_outcomes(spark, f"{out}/daily")
+
+
 def stream_transaction_ingest(spark: SparkSession, base: str) -> DataFrame:
     store = scratch_path(spark, "txn_stream_store")
     ingest.run_transaction_ingest(spark, _source(base, "card_txns"), store, f"{store}/_checkpoint")

@@ -55,3 +55,13 @@ def test_an_epoch_cut_off_by_a_crash_is_not_read(spark):
 def test_curves_of_no_decisions_are_empty(spark):
     none = spark.createDataFrame([], "score double, label int")
     assert descending_running_totals(score_counts(none, "score", "label")).count() == 0
+
+
+def test_changed_input_is_read_again(spark, sf0001):
+    from riskloom.plans.materialize import clean_table
+    folder = scratch_path(spark, "growing")
+    table = spark.read.parquet(f"{sf0001}/card_txns.parquet").dropDuplicates(["transaction_id"]).limit(30).cache()
+    table.where("transaction_id > 'TXN_3'").write.parquet(f"{folder}/card_txns.parquet")
+    before = clean_table(spark, folder).count()
+    table.where("transaction_id <= 'TXN_3'").write.mode("append").parquet(f"{folder}/card_txns.parquet")
+    assert before < clean_table(spark, folder).count() == table.count() == 30

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from riskloom.models import iforest, segments, split
+from riskloom.models import dbscan, iforest, segments, split
 from riskloom.models.smote import smote
 from riskloom.operators import evaluation
 
@@ -133,7 +133,7 @@ def test_dbscan_matches_radius_rule(spark):
     X = np.vstack([rng.normal(0, 0.2, (40, 2)), rng.normal(4, 0.2, (40, 2)), [[10, 10], [-9, 7]],
                    rng.normal(2, 0.05, (3, 2))])
     pdf = pd.DataFrame(X, columns=["a", "b"]).assign(customer_id=[f"c{i:03d}" for i in range(len(X))])
-    out = segments.dbscan(spark.createDataFrame(pdf), 0.8, 10, measures=("a", "b")).toPandas().sort_values("customer_id")
+    out = dbscan.dbscan(spark.createDataFrame(pdf), 0.8, 10, measures=("a", "b")).toPandas().sort_values("customer_id")
     core, lab, D = _brute_dbscan(X, 0.8, 10)
     assert (out.is_core.to_numpy() == core).all()
     got = out.dbscan_cluster.to_numpy()
@@ -221,13 +221,13 @@ def test_booster_samples_large_tables_and_accepts_empty_ones(spark):
     assert booster.feature_importance(none) == []
 
 
-def test_distributed_dbscan_matches_radius_rule(spark):
+def test_dbscan_across_blocks_matches_radius_rule(spark, monkeypatch):
+    monkeypatch.setattr(dbscan, "BLOCK_ROWS", 16)
     rng = np.random.default_rng(3)
     X = np.vstack([rng.normal(0, 0.2, (40, 3)), rng.normal(4, 0.2, (40, 3)), [[10, 10, 10], [-9, 7, 0]],
                    rng.normal(2, 0.05, (3, 3)), np.linspace([6, 6, 6], [9, 6, 6], 30)])
     pdf = pd.DataFrame(X, columns=["a", "b", "c"]).assign(customer_id=[f"c{i:03d}" for i in range(len(X))])
-    out = (segments.dbscan(spark.createDataFrame(pdf), 0.8, 10, measures=("a", "b", "c"), max_rows=0)
-           .toPandas().sort_values("customer_id"))
+    out = dbscan.dbscan(spark.createDataFrame(pdf), 0.8, 10, measures=("a", "b", "c")).toPandas().sort_values("customer_id")
     core, lab, D = _brute_dbscan(X, 0.8, 10)
     assert (out.is_core.to_numpy() == core).all()
     got = out.dbscan_cluster.to_numpy()

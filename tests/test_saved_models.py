@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.models import booster, iforest
-from riskloom.models.saved import ScoringModels, latest_model, save_version
+from riskloom.models.saved import ScoringModels, decision_reasons, latest_model, save_version
 from riskloom.operators import requests as rq
 from riskloom.schemas import FEATURE_COLUMNS
 from riskloom.streaming import requests as srq
@@ -103,3 +103,19 @@ def test_stream_equals_batch_across_restart_and_retraining(spark, models, tmp_pa
     assert [r for r in late if r[1] > 20] == decided(batch(new_models, parts[2]).where("transaction_id in ('T14', 'T15', 'T16', 'T17')"))
     reasons = {r.reason for r in spark.read.parquet(f"{tmp_path}/out/quarantine").collect()}
     assert reasons == {"malformed", "bad_amount"}
+
+
+def test_reasons_are_what_the_usual_value_would_take_off(spark, models):
+    rows = rq.scrubbed(rq.with_defaults(rq.validate(_requests(spark, 1, [_body(i, amount_zscore=i) for i in range(8)]))))
+    typical = spark.createDataFrame([(c, 10.0 if c == "amount" else 0.0) for c in FEATURE_COLUMNS], "feature string, typical_value double")
+    got = decision_reasons(models[1], rows, typical).toPandas()
+    assert not got.empty and (got["value"] != got["typical_value"]).all() and (got["added_points"] > 0).all()
+    score = lambda table: {r.transaction_id: r.s for r in models[1].exact_score(table, "s").collect()}
+    own = score(rows)
+    for feature in ("amount", "impossible_travel", "amount_zscore"):
+        usual = score(rows.withColumn(feature, F.lit(10.0 if feature == "amount" else 0.0)))
+        points = got[got["feature"] == feature].set_index("transaction_id")["added_points"]
+        assert {k: round(own[k] - usual[k], 4) for k in own if round(own[k] - usual[k], 4) > 0} == pytest.approx(points.to_dict(), abs=2e-4)
+    for _, reasons in got.groupby("transaction_id"):
+        ordered = reasons.sort_values("rank")
+        assert ordered["rank"].tolist() == list(range(1, len(ordered) + 1)) and ordered["added_points"].is_monotonic_decreasing

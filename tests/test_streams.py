@@ -139,3 +139,26 @@ def test_late_row_is_measured_from_the_transaction_before_it(spark):
     sf.run_stream_features(spark, os.path.join(work, "src", "b*"), out, os.path.join(work, "ck"), files_per_batch=1)
     late = spark.read.parquet(out).where("transaction_id = 'A3'").first()
     assert 5500 < late.geo_distance_km < 5600 and late.impossible_travel == 1 and late.mins_since_last_txn == 1.0
+
+
+def test_decision_outcomes_in_any_order(spark):
+    import duckdb
+
+    from riskloom.streaming import outcomes
+
+    base, work = os.path.join(data_root(), "odd"), tempfile.mkdtemp(prefix="outcomes-test-")
+    _split_files(os.path.join(base, "risk_decisions.parquet"), os.path.join(work, "decisions"), 3, "timestamp")
+    _split_files(os.path.join(base, "card_txns.parquet"), os.path.join(work, "txns"), 2, "ingested_at")
+    for _ in range(2):   # the second run finds nothing new
+        outcomes.run_decision_outcomes(spark, f"{work}/decisions", f"{work}/txns", f"{work}/out", f"{work}/ck", files_per_batch=1)
+    got = sorted(tuple(r) for r in outcomes.daily_outcomes(spark, f"{work}/out").collect())
+    want = duckdb.sql(f"""WITH first AS (
+        SELECT transaction_id, min(t) AS t, arg_min(decision, (t, decision)) AS decision
+        FROM (SELECT *, CAST(replace("timestamp", 'Z', '') AS TIMESTAMP) AS t FROM '{base}/risk_decisions.parquet') GROUP BY 1),
+      labels AS (SELECT transaction_id, arg_max(coalesce(is_fraud, -1), (ingested_at, coalesce(is_fraud, -1))) AS label
+                 FROM '{base}/card_txns.parquet' GROUP BY 1),
+      rows AS (SELECT t::DATE AS day, decision IN ('REVIEW', 'BLOCK') AS held, label FROM first LEFT JOIN labels USING (transaction_id))
+      SELECT day, count(*) FILTER (held AND label = 1) AS a, count(*) FILTER (NOT held AND label = 1) AS b,
+        count(*) FILTER (held AND label = 0) AS c, count(*) FILTER (NOT held AND label = 0) AS d,
+        count(*) FILTER (coalesce(label, -1) = -1), coalesce(a / nullif(a + c, 0), 0.0), coalesce(a / nullif(a + b, 0), 0.0) FROM rows GROUP BY 1""").fetchall()
+    assert got == sorted(want)
