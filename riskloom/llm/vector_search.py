@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: Vectors in one index block and queries compared with it at a time: both bound a task's memory.
-BLOCK_ROWS, BLOCK_QUERIES = 1 << 14, 128
+BLOCK_ROWS, BLOCK_QUERIES = 1 << 15, 128
 LEVELS, TOP, QUERY_EVERY = 1024, 10, 100
 
 
