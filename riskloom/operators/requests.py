@@ -57,7 +57,8 @@ def parse_body(body: Column) -> Column:
 
     Of a repeated key the last value counts, if the session allows such keys (see ``validate``).
     """
-    marked = F.regexp_replace(body, _NAN_TOKEN, f'$1"{_NAN_MARK}"')
+    # Few bodies hold the token, and the pattern reads each to its end.
+    marked = F.when(body.contains("NaN"), F.regexp_replace(body, _NAN_TOKEN, f'$1"{_NAN_MARK}"')).otherwise(body)
     parsed = F.try_parse_json(F.concat(F.lit("["), marked, F.lit(f',"{_END_MARK}"]')))
     return F.when(F.try_variant_get(parsed, "$[1]", "string") == _END_MARK, F.try_variant_get(parsed, "$[0]", "variant"))
 

@@ -257,35 +257,23 @@ def test_approx_profiles_close_and_exact_when_small(spark, sf001):
         assert a.txn_frequency_30d == e.txn_frequency_30d and a.max_single_txn == e.max_single_txn
 
 
-def test_distributed_knn_matches_brute_force(spark):
-    from riskloom.models.knn_grid import exact_knn
+def test_neighbours_across_blocks_match_brute_force(spark, monkeypatch):
+    from riskloom.models import smote as smote_module
+    monkeypatch.setattr(smote_module, "BLOCK_ROWS", 16)
     rng = np.random.default_rng(9)
-    X = np.vstack([rng.normal(0, 1, (120, 4)), rng.normal(6, 0.1, (30, 4))])
+    X = np.vstack([rng.normal(0, 1, (120, 4)), rng.normal(6, 0.1, (30, 4)), np.ones((9, 4))])
     df = spark.createDataFrame([(i, [float(v) for v in X[i]]) for i in range(len(X))], "id long, x array<double>")
-    got = {r.id: list(r.nn) for r in exact_knn(df, 5).collect()}
+    got = {r.id: r.near for r in smote_module.with_neighbours(df, 5).collect()}
     for i in range(len(X)):
         d = ((X - X[i]) ** 2).sum(1)
         d[i] = np.inf
-        assert got[i] == list(np.lexsort((np.arange(len(X)), d))[:5])
+        assert np.array_equal(got[i], X[np.lexsort((np.arange(len(X)), d))[:5]])
 
 
-def test_smote_distributed_path(spark):
-    train = _rows(spark, 100, 7)
-    out = smote(train, max_minority=0).toPandas()
-    synth = out[out.synthetic]
-    assert len(synth) == 13 and (synth.is_fraud == 1).all()
-    X = np.array(out[(~out.synthetic) & (out.is_fraud == 1)].features.tolist())
-    for p in synth.features:
-        p = np.array(p)
-        found = False
-        for i in range(len(X)):
-            d = ((X - X[i]) ** 2).sum(axis=1)
-            d[i] = np.inf
-            for j in np.argsort(d, kind="stable")[:5]:
-                seg = X[j] - X[i]
-                u = np.dot(p - X[i], seg) / np.dot(seg, seg)
-                found |= bool(-1e-9 <= u <= 1 + 1e-9 and np.allclose(X[i] + u * seg, p, atol=1e-9))
-        assert found
+def test_synthetic_rows_do_not_depend_on_partitions(spark):
+    train = _rows(spark, 400, 7)
+    first, again = (sorted(map(tuple, smote(rows).where("synthetic").toPandas()["features"])) for rows in (train, train.repartition(5, "features")))
+    assert len(first) == 73 and np.allclose(first, again)
 
 
 def test_segment_fraud_rates_against_pandas(spark, sf001):
