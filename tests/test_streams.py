@@ -162,3 +162,13 @@ def test_decision_outcomes_in_any_order(spark):
         count(*) FILTER (held AND label = 0) AS c, count(*) FILTER (NOT held AND label = 0) AS d,
         count(*) FILTER (coalesce(label, -1) = -1), coalesce(a / nullif(a + c, 0), 0.0), coalesce(a / nullif(a + b, 0), 0.0) FROM rows GROUP BY 1""").fetchall()
     assert got == sorted(want)
+
+
+def test_outcomes_of_many_transactions_need_no_python_per_key(spark):
+    from riskloom.schemas import DECISION_SCHEMA, LANDED_TXN_SCHEMA
+    from riskloom.streaming import outcomes
+
+    tables = [spark.readStream.schema(schema).parquet(os.path.join(data_root(), "sf0.01", f"{name}[s].parquet"))
+              for schema, name in ((DECISION_SCHEMA, "risk_decision"), (LANDED_TXN_SCHEMA, "card_txn"))]
+    plan = outcomes.outcome_changes(*tables)._jdf.queryExecution().logical().toString()
+    assert "Aggregate" in plan and "Pandas" not in plan and "Python" not in plan
