@@ -172,3 +172,16 @@ def test_outcomes_of_many_transactions_need_no_python_per_key(spark):
               for schema, name in ((DECISION_SCHEMA, "risk_decision"), (LANDED_TXN_SCHEMA, "card_txn"))]
     plan = outcomes.outcome_changes(*tables)._jdf.queryExecution().logical().toString()
     assert "Aggregate" in plan and "Pandas" not in plan and "Python" not in plan
+
+
+def test_retries_are_told_apart_without_python_per_key(spark):
+    requests = srq.request_stream(spark, os.path.join(data_root(), "sf0.01", "risk_request[s].parquet"))
+    plan = srq.first_arrivals(srq.valid_requests(requests))._jdf.queryExecution().logical().toString()
+    assert "Aggregate" in plan and "Pandas" not in plan and "Python" not in plan
+
+
+def test_a_replayed_batch_keeps_what_was_written(spark, tmp_path):
+    from riskloom.streaming.sinks import read_before, write_once
+    for value in (1, 2):
+        write_once(spark.createDataFrame([(value,)], "value int"), f"{tmp_path}/table", 0)
+    assert [r.value for r in read_before(spark, f"{tmp_path}/table").collect()] == [1]
