@@ -119,3 +119,30 @@ def test_reasons_are_what_the_usual_value_would_take_off(spark, models):
     for _, reasons in got.groupby("transaction_id"):
         ordered = reasons.sort_values("rank")
         assert ordered["rank"].tolist() == list(range(1, len(ordered) + 1)) and ordered["added_points"].is_monotonic_decreasing
+
+
+def test_reasons_run_the_models_once_for_a_decision_and_once_for_its_cases(spark, models):
+    rows = spark.createDataFrame([("T1", *[1.0] * len(FEATURE_COLUMNS))], ["transaction_id", *FEATURE_COLUMNS])
+    typical = spark.createDataFrame([(c, 0.0) for c in FEATURE_COLUMNS], "feature string, typical_value double")
+    plan = decision_reasons(models[1], rows, typical)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 2
+
+
+def test_scaling_for_the_forest_does_not_repeat_how_features_are_made(spark, models):
+    made = F.array(*[F.hypot(F.col("id"), F.lit(i)) for i in range(len(FEATURE_COLUMNS))])
+    plan = spark.range(3).select(iforest.mean_path(models[1].forest, made).alias("path"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("hypot(") <= 2 * len(FEATURE_COLUMNS)
+    x = spark.createDataFrame([([float("nan"), float("inf"), None, 3.0, 3.0],)], "x array<double>")
+    moments = [(1.0, 2.0)] * 4 + [(1.0, 0.0)]
+    assert x.select(iforest.scale_array("x", moments)).first()[0] == iforest._scaled(np.array(x.first().x, dtype=float)[None], moments)[0].tolist()
+
+
+def test_scoring_fits_no_model_of_the_cross_validation(spark, monkeypatch, tmp_path):
+    from riskloom.plans import models as jobs
+    fitted = []
+    monkeypatch.setattr(jobs, "_memo", lambda spark, base, name, build: build())
+    monkeypatch.setattr(jobs, "_part", lambda spark, base, name: name)
+    monkeypatch.setattr(jobs, "save_version", lambda *given: None)
+    monkeypatch.setattr(booster, "fit_boosters", lambda parts, *more: fitted.extend(parts) or parts)
+    jobs.fitted_booster(spark, str(tmp_path))
+    assert fitted == ["train"]
