@@ -146,3 +146,21 @@ def test_scoring_fits_no_model_of_the_cross_validation(spark, monkeypatch, tmp_p
     monkeypatch.setattr(booster, "fit_boosters", lambda parts, *more: fitted.extend(parts) or parts)
     jobs.fitted_booster(spark, str(tmp_path))
     assert fitted == ["train"]
+
+
+def test_requests_of_one_file_are_parsed_in_several_tasks(spark, tmp_path):
+    from riskloom.plans import requests as jobs
+    _requests(spark, 1, [_body(i) for i in range(40)]).coalesce(1).write.parquet(f"{tmp_path}/risk_requests.parquet")
+    tasks = []
+
+    def count(batch, epoch_id):
+        tasks.append(batch.select(F.spark_partition_id()).distinct().count())
+
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        count(jobs._requests(spark, str(tmp_path)), 0)
+        srq.request_stream(spark, f"{tmp_path}/risk_requests.parquet").writeStream.foreachBatch(count) \
+            .option("checkpointLocation", f"{tmp_path}/progress").trigger(availableNow=True).start().awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(tasks) == 2 and min(tasks) > 1
