@@ -55,3 +55,14 @@ def test_leaves_are_those_of_a_walk_row_by_row():
                 while feature[tree, node] >= 0:
                     node = left[tree, node] + compare(row[feature[tree, node]], cut[tree, node])
                 assert leaf == node
+
+
+def test_the_first_of_two_equal_splits_is_taken():
+    codes, grad, hess = _made_up(3000)
+    codes[2] = 15 - codes[1]
+    s = booster.BOOSTER_SETTINGS | {"bins": 16}
+    for seed in range(5):
+        order = np.random.default_rng(seed).permutation(3000)
+        feature = booster._grow_tree(codes[:, order], grad[order], hess[order], np.arange(4), s)[0]
+        # Rounding errors of the sums would let the mirrored column win now and then.
+        assert 1 in feature and 2 not in feature
