@@ -116,3 +116,15 @@ def test_equal_earlier_amounts_have_no_spread(spark):
         got = {r.transaction_id[-1]: r for r in build_features(clean, point_in_time=True, chunk_seconds=chunk).collect()}
         assert got["3"].amount_zscore == 0.0 and got["3"].cust_std_amount == 0.0 and got["3"].merch_std == 0.0
         assert got["5"].cust_std_amount == pytest.approx(np.std([10.1, 10.1, 10.1, 500, 0.3], ddof=1))
+
+
+def test_full_rows_are_joined_to_card_and_merchant_figures_only(spark, sf0001, monkeypatch):
+    """A table of all card-merchant pairs would outgrow a broadcast, and full rows would be shuffled once more."""
+    from riskloom.operators import features
+    from riskloom.plans.materialize import clean_table
+
+    sizes, join = [], features.lookup_join
+    monkeypatch.setattr(features, "lookup_join", lambda big, small, *rest: sizes.append(small.count()) or join(big, small, *rest))
+    clean = clean_table(spark, sf0001)
+    features.build_features(clean)
+    assert sorted(sizes) == sorted(clean.select(key).where(f"{key} is not null").distinct().count() for key in ("customer_id", "merchant_id"))
