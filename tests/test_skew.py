@@ -128,3 +128,11 @@ def test_full_rows_are_joined_to_card_and_merchant_figures_only(spark, sf0001, m
     clean = clean_table(spark, sf0001)
     features.build_features(clean)
     assert sorted(sizes) == sorted(clean.select(key).where(f"{key} is not null").distinct().count() for key in ("customer_id", "merchant_id"))
+
+
+def test_running_figures_need_no_join(spark, sf0001):
+    from riskloom.operators.features import running_before, with_time_keys
+    from riskloom.plans.materialize import clean_table
+
+    rows = running_before(with_time_keys(clean_table(spark, sf0001)), ["customer_id"])
+    assert "Join" not in rows._jdf.queryExecution().optimizedPlan().toString()
