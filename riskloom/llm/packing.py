@@ -45,8 +45,8 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS,
         codes, end = piece_ids(tokenizer_path), end_id.to_bytes(4, "little")
         for batch in batches:
             texts = pc.fill_null(batch.column(1), "").to_pylist()
-            for doc_id, words in zip(batch.column(0).to_pylist(), codes.split(texts)):
-                bins.add(doc_id, b"".join(map(codes.__getitem__, words)) + end)
+            for doc_id, ids in zip(batch.column(0).to_pylist(), codes.encoded(texts)):
+                bins.add(doc_id, b"".join(ids) + end)
                 if bins.ready_bytes > _FLUSH_BYTES:
                     yield bins.take(types)
         bins.close()

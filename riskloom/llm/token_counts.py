@@ -23,9 +23,8 @@ def token_count(text: Column, tokenizer_path: str) -> Column:
 
     @F.arrow_udf("long")
     def count(texts: pa.Array) -> pa.Array:
-        ids = piece_ids(tokenizer_path)
         whole = pc.fill_null(texts, "").to_pylist()
-        return pa.array([sum(map(len, map(ids.__getitem__, pieces))) // 4 for pieces in ids.split(whole)], pa.int64())
+        return pa.array([sum(map(len, ids)) // 4 for ids in piece_ids(tokenizer_path).encoded(whole)], pa.int64())
 
     return count(text)
 

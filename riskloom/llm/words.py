@@ -90,15 +90,20 @@ class PieceIds(dict):
         self.tokenizer = tokenizer(path)
         self.batch_bytes = batch_bytes
 
-    def split(self, texts: list[str]) -> Iterator[list[str]]:
-        """The pieces of each text, once all of them have been encoded."""
+    def encoded(self, texts: list[str]) -> Iterator[list[bytes]]:
+        """The ids of each text's pieces. Known pieces are looked up only once, which is most of the work."""
         for group in _by_size(texts, self.batch_bytes):
             if len(self) >= MEMO_WORDS:
                 self.clear()
             pieces = [_PIECE.findall(text) for text in group]
-            for batch in _by_size(set().union(*pieces).difference(self), self.batch_bytes):
+            found = [list(map(self.get, own)) for own in pieces]
+            gaps = [[i for i, ids in enumerate(own) if ids is None] for own in found]
+            for batch in _by_size({own[i] for own, places in zip(pieces, gaps) for i in places}, self.batch_bytes):
                 self._encode(batch)
-            yield from pieces
+            for own, ids, places in zip(pieces, found, gaps):
+                for i in places:
+                    ids[i] = self[own[i]]
+                yield ids
 
     def _encode(self, pieces: list[str]) -> None:
         """Encode pieces joined to runs, which is faster than one by one, and share out the ids.
