@@ -23,7 +23,7 @@ from riskloom.llm.recurrent import RecurrentModel
 from riskloom.llm.words import documents, in_remainder, utf8
 
 #: Words that the network tells apart, and words at most whose counts every task holds; the counts of all others are joined.
-NETWORK_WORDS, COMMON_WORDS = 511, 500_000
+NETWORK_WORDS, COMMON_WORDS = 2_047, 500_000
 #: Rounds after which the tasks' networks are averaged, tokens for each network, and its steps in a round at least.
 ROUNDS, SHARD_TOKENS, LEAST_UPDATES = 2, 800_000, 60
 #: Text whose words share a dictionary, in bytes; a longer text has its own.

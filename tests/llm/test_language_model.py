@@ -38,6 +38,13 @@ def test_probabilities_sum_to_one_and_do_not_depend_on_other_documents():
     assert model.score([long, *texts], count=2)[1:] == pytest.approx(model.score(texts), abs=1e-3)
 
 
+def test_the_network_tells_common_words_apart():
+    known = language_model.Vocabulary(np.arange(5000, dtype=np.uint64), np.arange(5000, 0, -1), 12_502_500, 5000)
+    model = RecurrentModel(known.network_counts, known.rare_tokens)
+    assert known.frequent >= 2000 and model.hidden >= 24
+    assert len(set(np.round(model.score([np.array([word]) for word in range(2000)]), 4))) > 1000
+
+
 def test_the_network_learns_from_every_text_of_a_large_corpus(spark):
     words = [" ", "red", "green", "blue", "grey"]
     hashes = np.array([xxhash.xxh3_64_intdigest(w.encode()) for w in words], np.uint64)
