@@ -28,6 +28,18 @@ def test_stratified_split_exact_and_repeatable(spark):
     assert x == y
 
 
+@pytest.mark.parametrize("bits", [1, 3, 12])
+def test_split_ranks_only_the_rows_around_its_border(spark, monkeypatch, bits):
+    df = _rows(spark, 203, 17).union(_rows(spark, 100, 17))
+    expected = split.hash_rank(df, "transaction_id", "is_fraud").selectExpr("transaction_id", "if(_rank <= ceil(_n * 0.2D), 'test', 'train') AS split")
+    ranked, rank = [], split._ranked
+    monkeypatch.setattr(split, "_ranked", lambda rows, *names: ranked.append(rows.count()) or rank(rows, *names))
+    got = split.stratified_split(df, range_bits=bits)
+    assert got.columns == ["is_fraud", "transaction_id", "features", "split"]
+    assert sorted(got.select("transaction_id", "split").collect()) == sorted(expected.collect())
+    assert ranked[0] <= {1: 337, 3: 120, 12: 4}[bits]
+
+
 def test_folds_balanced(spark):
     folds = split.assign_folds(_rows(spark, 103, 11)).groupBy("is_fraud", "fold").count().collect()
     for cls in (0, 1):
